@@ -1,0 +1,50 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+
+
+def duckdb_rows(root: Path, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in Path(root).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def _norm(value):
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    if isinstance(value, float):
+        return round(value, 9)
+    if isinstance(value, decimal.Decimal):
+        return value.normalize() if value == value else value
+    return value
+
+
+def normalized(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in rows)
+
+
+def assert_same_rows(df, root: Path, sql: str) -> int:
+    """The Spark DataFrame and the SQL give the same multiset of rows."""
+    names, expected = duckdb_rows(root, sql)
+    assert [n.lower() for n in names] == [c.lower() for c in df.columns], (names, df.columns)
+    got = normalized(tuple(r) for r in df.collect())
+    want = normalized(expected)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
+        f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}")
+    return sum(want.values())
