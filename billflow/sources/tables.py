@@ -9,14 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from billflow.sources.declared import ALL_SCHEMAS
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+class MissingSourceColumns(ValueError):
+    """A source lacks a column its declared schema requires."""
+
+
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with the table's declared schema.
 
     Only declared columns are read, with declared types; column pruning and
-    filters still reach the Parquet scan.
+    filters still reach the Parquet scan. With ``strict`` the stored schema is
+    checked first (a footer read, no data scan) and a missing declared column
+    raises instead of reading as NULL.
     """
     schema = ALL_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    path = table_path(root, name)
+    if strict:
+        stored = set(spark.read.parquet(path).columns)
+        missing = [f.name for f in schema.fields if f.name not in stored]
+        if missing:
+            raise MissingSourceColumns(f"{name} lacks declared columns {missing}")
+    return spark.read.schema(schema).parquet(path)
 
 
 class SourceTables:
@@ -56,6 +72,12 @@ class SourceTables:
         except KeyError as exc:
             raise AttributeError(name) from exc
 
+    def strict(self, name: str) -> DataFrame:
+        """The table, failing if its stored schema lacks a declared column."""
+        if name in self._frames or self.root is None:
+            return self[name]
+        return read_table(self.spark, self.root, name, strict=True)
+
     def replace(self, **frames: DataFrame) -> "SourceTables":
         """A copy with some tables swapped for other DataFrames."""
         copy = SourceTables(self.spark, {**self._frames, **frames}, self.root)
