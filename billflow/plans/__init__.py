@@ -1,22 +1,26 @@
 """Query plans: billing queries, control-table and run-log reports, profiling.
 
-Each query with an exactly stated result has a DuckDB SQL file of the same
-name beside its module; ``reference_sql(name)`` returns its text. The SQL
-restates the result over the raw tables and serves as an independent check
-of the Spark plans.
+Each job with an exactly stated result has a DuckDB SQL file of the same name
+beside the module that computes it; ``reference_sql(name)`` returns its text.
+The SQL restates the result over the raw tables and serves as an independent
+check of the Spark plans.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_PACKAGE = Path(__file__).resolve().parents[1]
+
+
+def _sql_files() -> dict[str, Path]:
+    return {p.stem: p for p in _PACKAGE.rglob("*.sql")}
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB SQL that states the result of query ``name``."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The DuckDB SQL that states the result of job ``name``."""
+    return _sql_files()[name].read_text()
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(_sql_files())

@@ -135,13 +135,14 @@ def fold_attempts(starts: DataFrame, ends: DataFrame) -> DataFrame:
     """One row per start event with its end event's fields attached.
 
     Events may arrive in any order; when an attempt has several end events the
-    latest one wins. Without an end the state is STARTED and the end fields are
+    one with the latest ``ended_at`` wins (an end event without a time still
+    closes the attempt). Without an end the state is STARTED and the end fields are
     NULL. ``duration_seconds`` is whole seconds of ``ended_at`` minus whole
     seconds of ``started_at``.
     """
+    fields = [c for c in END_FIELDS if c not in ("log_id", "ended_at")]
     last_end = (ends.groupBy("log_id")
-                .agg(F.max_by(F.struct(*[c for c in END_FIELDS if c != "log_id"]),
-                              F.col("ended_at")).alias("e"))
+                .agg(F.max(F.struct("ended_at", *fields)).alias("e"))
                 .select("log_id", "e.*"))
     return (starts.join(last_end, "log_id", "left")
             .withColumn("state", F.coalesce(F.col("state"), F.lit(STARTED)))
