@@ -29,7 +29,7 @@ from billflow.loads.runner import (LoadContext, job_loads, outcomes_frame, resta
 from billflow.loads.warehouse import TableName
 from billflow.operators.conform import add_audit_columns, conform_schema
 from billflow.plans import billing, control as ctl, profiling, runlog
-from billflow.session import apply_required_conf, fresh_workspace
+from billflow.session import apply_required_conf, fresh_workspace, workspace_tag
 from billflow.sources.declared import SOURCE_SCHEMAS, with_audit
 from billflow.sources.jdbc import ParquetSource, RangeSplit
 from billflow.sources.staging import read_snapshot, snapshot_path, stage_snapshot
@@ -60,7 +60,8 @@ def _framework(spark: SparkSession, root: str, label: str,
                catalog: str = ctl.DEFAULT_CATALOG, schema: str = ctl.DEFAULT_SCHEMA) -> Framework:
     """A framework in a fresh workspace with the control table and log under ``root``."""
     apply_required_conf(spark)
-    fw = Framework(spark, fresh_workspace(spark, label), catalog, schema)
+    workspace = fresh_workspace(spark, label)
+    fw = Framework(spark, workspace, catalog, schema, database_prefix=workspace_tag(workspace))
     fw.attach_existing(f"{root.rstrip('/')}/load_control.parquet",
                        f"{root.rstrip('/')}/load_log.parquet")
     return fw

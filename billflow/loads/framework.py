@@ -40,11 +40,11 @@ class Framework:
     """Tables and operations of the framework in ``catalog.schema``."""
 
     def __init__(self, spark: SparkSession, root: str, catalog: str = ctl.DEFAULT_CATALOG,
-                 schema: str = ctl.DEFAULT_SCHEMA):
+                 schema: str = ctl.DEFAULT_SCHEMA, database_prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog, self.schema = catalog, schema
-        self.warehouse = Warehouse(spark, self.root)
+        self.warehouse = Warehouse(spark, self.root, database_prefix)
         self.control_name = TableName(catalog, schema, CONTROL_TABLE)
         self.runlog = RunLog(self.warehouse, TableName(catalog, schema, LOG_TABLE))
         self.staging_root = f"{self.root}/staging"

@@ -9,8 +9,9 @@ rows in place. Old folders stay until the caller prunes them.
 
 Names are ``catalog.schema.table``. When the session has a catalog plugin of
 that name, the three-part name is used as is; otherwise the table lives in the
-session catalog in the database ``<catalog>__<schema>``, so equal table names
-in two schemas never collide.
+session catalog in the database ``<prefix><catalog>__<schema>``, so equal table
+names in two schemas never collide. The optional prefix keeps the tables of
+one workspace apart from another's in a shared session catalog.
 """
 
 from __future__ import annotations
@@ -58,9 +59,10 @@ def _sql_text(value: str) -> str:
 class Warehouse:
     """Creates, reads, replaces and appends to target tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database_prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database_prefix = database_prefix
 
     # names and locations
     def identifier(self, name: TableName) -> str:
@@ -68,9 +70,8 @@ class Warehouse:
             return ".".join(_quote(p) for p in (name.catalog, name.schema, name.table))
         return f"{_quote(self._database(name))}.{_quote(name.table)}"
 
-    @staticmethod
-    def _database(name: TableName) -> str:
-        return f"{name.catalog}__{name.schema}"
+    def _database(self, name: TableName) -> str:
+        return f"{self.database_prefix}{name.catalog}__{name.schema}"
 
     def _new_location(self, name: TableName, tag: str) -> str:
         return "/".join([self.root, "tables", name.catalog, name.schema, name.table,

@@ -40,26 +40,38 @@ REVIEW_ACTIVITY = 102010
 PEER_KEYS = ["location_id", "category", "subcategory", "usage_type", "yr", "mth"]
 
 
-def open_reviews(t: SourceTables, open_status: int = OPEN_STATUS,
-                 review_activity: int = REVIEW_ACTIVITY) -> DataFrame:
-    """Every review of an open order's consumption-review activity, with its service.
+def open_review_facts(t: SourceTables, open_status: int = OPEN_STATUS,
+                      review_activity: int = REVIEW_ACTIVITY) -> DataFrame:
+    """Reviews of open orders' consumption-review activities, before any service lookup.
 
     A review must match its activity on both the activity id and the service
-    id. Each review appears at most once because activity, order and service
-    ids are unique in their tables.
+    id. These joins are on unique, high-cardinality ids, so they stay even
+    when one service dominates.
     """
     orders = t.work_orders.where(F.col("status_id") == open_status).select("order_id")
     activities = (t.order_activities.where(F.col("activity_id") == review_activity)
                   .select("order_activity_id", "order_id", "service_id"))
     reviews = t.reviews.select("review_id", "order_activity_id", "service_id",
                                "period_id", "usage_type")
-    services = t.services.select("service_id", "service_type", "category",
-                                 "subcategory", "cycle_id")
     return (reviews.join(activities, ["order_activity_id", "service_id"])
             .join(orders, "order_id")
+            .select("review_id", "service_id", "period_id", "usage_type"))
+
+
+SERVICE_ATTRIBUTES = ["service_type", "category", "subcategory", "cycle_id"]
+
+
+def open_reviews(t: SourceTables, open_status: int = OPEN_STATUS,
+                 review_activity: int = REVIEW_ACTIVITY) -> DataFrame:
+    """Every review of an open order's consumption-review activity, with its service.
+
+    Each review appears at most once because activity, order and service ids
+    are unique in their tables.
+    """
+    services = t.services.select("service_id", *SERVICE_ATTRIBUTES)
+    return (open_review_facts(t, open_status, review_activity)
             .join(services, "service_id")
-            .select("review_id", "service_id", "service_type", "category", "subcategory",
-                    "cycle_id", "period_id", "usage_type"))
+            .select("review_id", "service_id", *SERVICE_ATTRIBUTES, "period_id", "usage_type"))
 
 
 def period_months(t: SourceTables) -> DataFrame:
@@ -99,14 +111,21 @@ def review_locations(t: SourceTables, open_status: int = OPEN_STATUS,
 
 def _peer_rows(t: SourceTables, open_status: int, review_activity: int,
                month_shift: int = 0) -> DataFrame:
-    """Open reviews matched to their peer_totals rows (inner, duplicates kept)."""
+    """Open reviews matched to their peer_totals rows (inner, duplicates kept).
+
+    The service attributes and the location are joined to each other first
+    (dimension tables only), so the review facts meet them in a single join on
+    ``service_id``, whose skewed partition adaptive execution can split.
+    """
     periods = period_months(t).drop("cycle_id", "start_date", "end_date")
     if month_shift:
         p_yr, p_mth = shift_month(F.col("yr"), F.col("mth"), month_shift)
         periods = periods.select("period_id", p_yr.alias("yr"), p_mth.alias("mth"))
+    services = (t.services.select("service_id", *SERVICE_ATTRIBUTES)
+                .join(service_locations(t), "service_id"))
     peers = t.peer_totals.select(*PEER_KEYS, "total_usage", "n_services")
-    return (open_reviews(t, open_status, review_activity)
-            .join(service_locations(t), "service_id")
+    return (open_review_facts(t, open_status, review_activity)
+            .join(services, "service_id")
             .join(periods, "period_id")
             .join(peers, PEER_KEYS))
 

@@ -61,8 +61,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_workspace(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared folder for one job run."""
+    """A new, unique folder under the shared folder for one job run.
+
+    The folder name ends in a unique tag; ``workspace_tag`` returns it for
+    naming the workspace's catalog databases.
+    """
     path = f"{shared_dir(spark)}/workspaces/{label}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def workspace_tag(path: str) -> str:
+    """Database-name prefix of a workspace made by ``fresh_workspace``."""
+    return "ws_" + path.rstrip("/").rsplit("-", 1)[-1] + "_"
