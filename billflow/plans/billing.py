@@ -203,23 +203,27 @@ def review_consumption_comparison(t: SourceTables, open_status: int = OPEN_STATU
     """Each open review with its peer average beside its prior-period average.
 
     Every lookup is optional: a review with no match keeps one row with NULLs.
-    Several peer or history matches give one row per combination.
+    Several peer or history matches give one row per combination. The review
+    facts flow through one chain of left joins (service dimension, period,
+    peer row, previous period, history), with no self-join.
     """
-    reviews = open_reviews(t, open_status, review_activity)
-    peers = (_peer_rows(t, open_status, review_activity)
-             .select("review_id", decimal_ratio(F.col("total_usage"),
-                                                F.col("n_services")).alias("peer_avg")))
+    facts = open_review_facts(t, open_status, review_activity)
+    services = (t.services.select("service_id", *SERVICE_ATTRIBUTES)
+                .join(service_locations(t).select("service_id", "location_id"),
+                      "service_id", "left"))
+    reviews = facts.join(services, "service_id")
+    periods = period_months(t).select("period_id", "yr", "mth")
+    peers = t.peer_totals.select(*PEER_KEYS, "total_usage", "n_services")
     lookup = previous_billed_periods(reviews, t.billing_periods)
     history = t.usage_history.select(
         "service_id", "usage_type", F.col("period_id").alias("previous_period_id"),
         F.col("avg_usage").alias("prior_avg"))
-    priors = (reviews.select("review_id", "service_id", "usage_type", "cycle_id", "period_id")
-              .join(lookup, ["cycle_id", "period_id"])
-              .join(history, ["service_id", "usage_type", "previous_period_id"], "left")
-              .select("review_id", "previous_period_id", "prior_avg"))
-    return (reviews.join(peers, "review_id", "left")
-            .join(priors, "review_id", "left")
-            .select("review_id", "service_id", "period_id", "usage_type", "peer_avg",
+    return (reviews.join(periods, "period_id", "left")
+            .join(peers, PEER_KEYS, "left")
+            .join(lookup, ["cycle_id", "period_id"], "left")
+            .join(history, ["service_id", "usage_type", "previous_period_id"], "left")
+            .select("review_id", "service_id", "period_id", "usage_type",
+                    decimal_ratio(F.col("total_usage"), F.col("n_services")).alias("peer_avg"),
                     "previous_period_id", "prior_avg"))
 
 
@@ -236,11 +240,13 @@ def dropped_reviews(t: SourceTables, open_status: int = OPEN_STATUS,
                .select("period_id", "yr", "mth", F.lit(True).alias("_has_period")))
     locations = (service_locations(t).where(F.col("location_id").isNotNull())
                  .select("service_id", "location_id"))
+    services = (t.services.select("service_id", *SERVICE_ATTRIBUTES)
+                .join(locations, "service_id", "left"))
     peer_keys = (t.peer_totals.select(*PEER_KEYS).distinct()
                  .withColumn("_has_peer", F.lit(True)))
-    rows = (open_reviews(t, open_status, review_activity)
+    rows = (open_review_facts(t, open_status, review_activity)
+            .join(services, "service_id")
             .join(periods, "period_id", "left")
-            .join(locations, "service_id", "left")
             .join(peer_keys, PEER_KEYS, "left"))
     reason = (F.when(F.col("_has_period").isNull(), "no_period")
               .when(F.col("location_id").isNull(), "no_location")

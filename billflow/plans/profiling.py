@@ -41,46 +41,79 @@ SOURCE_REFERENCES = [
 ]
 
 
-def _long(df: DataFrame, table: str, checks: Sequence[str]) -> DataFrame:
-    return df.select(F.inline(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("check_name"),
-                 F.col(c).cast("bigint").alias("observed")) for c in checks])))
-
-
-def key_profile(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    """rows, null_key_rows and repeated_key_rows of one table in one aggregation."""
-    any_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 \
-        else F.col(keys[0]).isNull()
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("_null", any_null)
-    stats = groups.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("_null"), F.col("n"))), F.lit(0)).alias("null_key_rows"),
-        F.coalesce(F.sum(F.when(~F.col("_null") & (F.col("n") > 1), F.col("n"))),
-                   F.lit(0)).alias("repeated_key_rows"))
-    return _long(stats, table, ["rows", "null_key_rows", "repeated_key_rows"])
-
-
-def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """One-column ``orphans``: child rows whose non-null value has no parent row."""
-    values = (child.where(F.col(column).isNotNull())
-              .groupBy(column).agg(F.count(F.lit(1)).alias("n")))
-    keys = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull())
-    return (values.join(keys.distinct(), column, "left_anti")
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphans")))
+_KEY_WIDTH = max(len(keys) for keys in SOURCE_KEYS.values())
+
+
+def _key_struct(keys: Sequence[str]):
+    """Key columns as a fixed-width struct of BIGINTs (all keys are integers)."""
+    cols = [F.col(k).cast("bigint") for k in keys]
+    cols += [F.lit(None).cast("bigint")] * (_KEY_WIDTH - len(keys))
+    return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(cols)])
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def key_profiles(t: SourceTables, tables: dict[str, list[str]] = SOURCE_KEYS) -> DataFrame:
+    """rows, null_key_rows and repeated_key_rows of every table, in one aggregation.
+
+    All tables' keys are unioned as (table_name, key) rows and counted per
+    key in one shuffle with map-side partial counts, then summed per table.
+    """
+    spark = t.spark
+    keyed = _union([
+        t[name].select(F.lit(name).alias("table_name"), _key_struct(keys).alias("key"),
+                       F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+                       .alias("_null"))
+        for name, keys in tables.items()])
+    per_key = keyed.groupBy("table_name", "key", "_null").agg(F.count(F.lit(1)).alias("n"))
+    stats = per_key.groupBy("table_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("_null"), F.col("n"))).alias("null_key_rows"),
+        F.sum(F.when(~F.col("_null") & (F.col("n") > 1), F.col("n"))).alias("repeated_key_rows"))
+    names = spark.createDataFrame([(n,) for n in tables], "table_name string")
+    checks = ["rows", "null_key_rows", "repeated_key_rows"]
+    return (names.join(stats, "table_name", "left")
+            .select("table_name", F.inline(F.array(*[
+                F.struct(F.lit(c).alias("check_name"),
+                         F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("observed"))
+                for c in checks]))))
+
+
+def orphan_counts(t: SourceTables, references=SOURCE_REFERENCES) -> DataFrame:
+    """orphan_<column> per referencing table, for all references in one anti-join.
+
+    Each child column is first reduced to its distinct values with row
+    counts (so a hot value is one row), then matched against the unioned
+    parent keys.
+    """
+    spark = t.spark
+    children = _union([
+        t[table].where(F.col(column).isNotNull())
+        .select(F.lit(i).alias("ref"), F.col(column).cast("bigint").alias("value"))
+        for i, (table, column, _, _) in enumerate(references)])
+    counts = children.groupBy("ref", "value").agg(F.count(F.lit(1)).alias("n"))
+    parents = _union([
+        t[parent].where(F.col(key).isNotNull())
+        .select(F.lit(i).alias("ref"), F.col(key).cast("bigint").alias("value"))
+        for i, (_, _, parent, key) in enumerate(references)]).distinct()
+    missing = (counts.join(parents, ["ref", "value"], "left_anti")
+               .groupBy("ref").agg(F.sum("n").alias("orphans")))
+    refs = spark.createDataFrame(
+        [(i, table, f"orphan_{column}") for i, (table, column, _, _) in enumerate(references)],
+        "ref int, table_name string, check_name string")
+    return (refs.join(missing, "ref", "left")
+            .select("table_name", "check_name",
+                    F.coalesce(F.col("orphans"), F.lit(0)).cast("bigint").alias("observed")))
 
 
 def source_quality_report(t: SourceTables) -> DataFrame:
     """(table_name, check_name, observed) for every source table and reference."""
-    parts = [key_profile(t[name], name, keys) for name, keys in SOURCE_KEYS.items()]
-    for table, column, parent, parent_key in SOURCE_REFERENCES:
-        counted = orphan_count(t[table], column, t[parent], parent_key)
-        parts.append(counted.select(F.lit(table).alias("table_name"),
-                                    F.lit(f"orphan_{column}").alias("check_name"),
-                                    F.col("orphans").cast("bigint").alias("observed")))
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+    return key_profiles(t).unionByName(orphan_counts(t))
 
 
 def history_key_conflicts(t: SourceTables) -> DataFrame:
