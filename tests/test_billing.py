@@ -6,7 +6,7 @@ import pytest
 
 from billflow.plans import billing, reference_sql
 from billflow.sources.tables import SourceTables
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 BILLING_QUERIES = [
     "open_reviews", "peer_average", "prior_period_average", "previous_period",
