@@ -120,6 +120,10 @@ def peer_group_average(spark: SparkSession, root: str) -> DataFrame:
     return billing.peer_group_average(_tables(spark, root))
 
 
+def review_deviation(spark: SparkSession, root: str, tolerance: float = 0.5) -> DataFrame:
+    return billing.review_deviation(_tables(spark, root), tolerance)
+
+
 # profiling
 def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return profiling.source_quality_report(_tables(spark, root))
@@ -178,6 +182,10 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return runlog.approx_duration_quantiles(_log(spark, root))
 
 
+def load_duration_trend(spark: SparkSession, root: str) -> DataFrame:
+    return runlog.load_duration_trend(_log(spark, root))
+
+
 # control table
 def control_not_null_check(spark: SparkSession, root: str) -> DataFrame:
     return ctl.control_not_null_check(_tables(spark, root).load_control)

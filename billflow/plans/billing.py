@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from billflow.functions.calendar import attribution_month, days_left, shift_month
 from billflow.functions.numeric import decimal_ratio
@@ -286,3 +287,25 @@ def peer_group_average(t: SourceTables) -> DataFrame:
     """Average usage per service for every stored peer-group month (repeats kept)."""
     return t.peer_totals.select(
         *PEER_KEYS, decimal_ratio(F.col("total_usage"), F.col("n_services")).alias("peer_avg"))
+
+
+def review_deviation(t: SourceTables, tolerance: float = 0.5, open_status: int = OPEN_STATUS,
+                     review_activity: int = REVIEW_ACTIVITY) -> DataFrame:
+    """Open reviews whose own prior average departs from their peer average.
+
+    For every review row with both values, ``usage_ratio = prior_avg /
+    peer_avg`` (DECIMAL(20,6), NULL when the peer average is 0) and
+    ``direction``: ``high`` above ``1 + tolerance``, ``low`` below
+    ``1 - tolerance``, ``in_line`` otherwise, ``no_peer_usage`` when the peer
+    average is 0. Field teams start from the ``high`` and ``low`` readings.
+    """
+    rows = (review_consumption_comparison(t, open_status, review_activity)
+            .where(F.col("peer_avg").isNotNull() & F.col("prior_avg").isNotNull()))
+    ratio = F.try_divide(F.col("prior_avg"), F.col("peer_avg")).cast(T.DecimalType(20, 6))
+    direction = (F.when(F.col("usage_ratio").isNull(), "no_peer_usage")
+                 .when(F.col("usage_ratio") > F.lit(1 + tolerance), "high")
+                 .when(F.col("usage_ratio") < F.lit(1 - tolerance), "low")
+                 .otherwise("in_line"))
+    return (rows.withColumn("usage_ratio", ratio)
+            .select("review_id", "service_id", "period_id", "usage_type", "peer_avg",
+                    "prior_avg", "usage_ratio", direction.alias("direction")))

@@ -149,3 +149,25 @@ def fold_attempts(starts: DataFrame, ends: DataFrame) -> DataFrame:
             .withColumn("duration_seconds", elapsed_seconds(F.col("started_at"),
                                                             F.col("ended_at")))
             .select(*LOG_COLUMNS))
+
+
+def load_duration_trend(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per target_table and UTC week of started_at: attempts, failures and durations.
+
+    ``week_start`` is the Monday the week begins; ``failure_rate`` is failed
+    over all attempts; ``p50_success_seconds`` (approximate, rank error at most
+    ``n / accuracy``) and ``max_success_seconds`` cover successful attempts.
+    Loads that slow down or start failing show up week over week.
+    """
+    succeeded = _is(SUCCEEDED)
+    return (log.groupBy("target_table",
+                        F.to_date(F.date_trunc("week", "started_at")).alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.count_if(_is(FAILED)).alias("failed"),
+                 F.percentile_approx(F.when(succeeded, F.col("duration_seconds")), 0.5,
+                                     accuracy).alias("p50_success_seconds"),
+                 F.max(F.when(succeeded, F.col("duration_seconds")))
+                 .alias("max_success_seconds"))
+            .select("target_table", "week_start", "attempts", "failed",
+                    (F.col("failed") / F.col("attempts")).alias("failure_rate"),
+                    "p50_success_seconds", "max_success_seconds"))

@@ -22,3 +22,21 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
     root = data_dir / folder
     df = getattr(billing, name)(SourceTables.parquet(spark, str(root)))
     assert_same_rows(df, root, reference_sql(name))
+
+
+def test_review_deviation_against_brute_force(spark, data_dir):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    t = SourceTables.parquet(spark, str(data_dir / "sf0.01"))
+    got = sorted(tuple(r) for r in billing.review_deviation(t, tolerance=0.5).collect())
+    want = []
+    for r in billing.review_consumption_comparison(t).collect():
+        if r.peer_avg is None or r.prior_avg is None:
+            continue
+        ratio = None if r.peer_avg == 0 else (r.prior_avg / r.peer_avg).quantize(
+            Decimal("0.000001"), rounding=ROUND_HALF_UP)
+        direction = ("no_peer_usage" if ratio is None else "high" if ratio > Decimal("1.5")
+                     else "low" if ratio < Decimal("0.5") else "in_line")
+        want.append((r.review_id, r.service_id, r.period_id, r.usage_type, r.peer_avg,
+                     r.prior_avg, ratio, direction))
+    assert got == sorted(want) and len(got) > 0

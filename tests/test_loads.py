@@ -138,3 +138,21 @@ def test_setup_is_idempotent_and_reports(spark):
     report = {r.check_name: (r.observed, r.passed) for r in fw.setup_report().collect()}
     assert report["job_control_rows"] == (2, True)
     assert all(passed for _, passed in report.values())
+
+
+def test_empty_extract_empties_target_and_succeeds(spark):
+    fw = _framework(spark, "test-empty")
+    fw.setup(NOW)
+    ctx = fw.context(SourceTables(spark), "run-empty", "tester", clock=lambda: NOW)
+    ctx.queries = {"peer_average_q": lambda t: _peer_rows(spark, [(Decimal("1"), 1, 1, 1)])}
+    run_job(ctx, fw.control().where(F.col("target_table") == "peer_average"), "review_averages")
+    assert fw.warehouse.read(fw.target("peer_average_q")).count() == 1
+    ctx.queries = {"peer_average_q": lambda t: _peer_rows(spark, [])}
+    outcome, = run_job(ctx, fw.control().where(F.col("target_table") == "peer_average"),
+                       "review_averages")
+    assert (outcome.state, outcome.rows_read, outcome.rows_written) == ("SUCCEEDED", 0, 0)
+    target = fw.warehouse.read(fw.target("peer_average_q"))
+    assert target.count() == 0 and target.schema.names == PEER_AVERAGE_TARGET.names
+    last = fw.runlog.attempts().orderBy(F.col("log_id").desc()).first()
+    assert (last.state, last.rows_read, last.rows_written) == ("SUCCEEDED", 0, 0)
+    assert last.staged_path.endswith("/c/s/peer_average/run-empty")

@@ -121,3 +121,32 @@ def test_target_checks_pass_and_fail(spark):
                           "service_key_nulls": (0, True)}
     assert report(bad)["service_key_nulls"] == (1, False)
     assert report(empty)["non_empty"] == (0, False)
+
+
+def test_load_duration_trend_against_brute_force(spark):
+    rng = random.Random(5)
+    base = dt.datetime(2025, 3, 3, tzinfo=UTC)  # a Monday
+    rows = []
+    for i in range(300):
+        state = rng.choice(["SUCCEEDED", "SUCCEEDED", "FAILED", "STARTED"])
+        rows.append({"log_id": i, "load_id": 1, "target_table": rng.choice(["a", "b", None]),
+                     "state": state, "started_at": base + dt.timedelta(hours=rng.randint(0, 500)),
+                     "duration_seconds": float(rng.randint(1, 90)) if state != "STARTED" else None})
+    got = {(r.target_table, r.week_start): r
+           for r in runlog.load_duration_trend(_log(spark, rows)).collect()}
+    groups = {}
+    for r in rows:
+        week = (r["started_at"] - dt.timedelta(days=r["started_at"].weekday())).date()
+        groups.setdefault((r["target_table"], week), []).append(r)
+    assert got.keys() == groups.keys()
+    for key, members in groups.items():
+        g = got[key]
+        ok = sorted(m["duration_seconds"] for m in members if m["state"] == "SUCCEEDED")
+        failed = sum(m["state"] == "FAILED" for m in members)
+        assert (g.attempts, g.failed) == (len(members), failed)
+        assert g.failure_rate == failed / len(members)
+        assert g.max_success_seconds == (ok[-1] if ok else None)
+        if ok:
+            target = math.ceil(0.5 * len(ok))
+            ranks = [i + 1 for i, v in enumerate(ok) if v == g.p50_success_seconds]
+            assert any(abs(r - target) <= 1 for r in ranks)
