@@ -69,71 +69,88 @@ def _framework(spark: SparkSession, root: str, label: str,
 
 # billing queries
 def peer_average(spark: SparkSession, root: str) -> DataFrame:
+    """Peer-group average usage per service for every open review, in the month its period is attributed to."""
     return billing.peer_average(_tables(spark, root))
 
 
 def prior_period_average(spark: SparkSession, root: str) -> DataFrame:
+    """The service's stored average for the billing cycle's previous period, for every open review."""
     return billing.prior_period_average(_tables(spark, root))
 
 
 def open_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The reviews both billing queries start from, with their service attributes."""
     return billing.open_reviews(_tables(spark, root))
 
 
 def review_attribution_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each open review with its period dates and attributed month, to explain peer matches."""
     return billing.review_attribution_month(_tables(spark, root))
 
 
 def review_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Each open review with the address and location its peer group is taken from."""
     return billing.review_locations(_tables(spark, root))
 
 
 def previous_period(spark: SparkSession, root: str) -> DataFrame:
+    """Every consumption period with the previous billed period of its cycle."""
     return billing.previous_period(_tables(spark, root))
 
 
 def shifted_month_peer_average(spark: SparkSession, root: str) -> DataFrame:
+    """peer_average matched against peer totals two months before the attributed month."""
     return billing.shifted_month_peer_average(_tables(spark, root))
 
 
 def review_consumption_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each open review with its peer average and prior-period average side by side; missing lookups stay NULL."""
     return billing.review_consumption_comparison(_tables(spark, root))
 
 
 def dropped_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Open reviews that get no peer average, with the first lookup that fails."""
     return billing.dropped_reviews(_tables(spark, root))
 
 
 def duplicate_review_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated rows of the peer_average result and how many copies each has."""
     return billing.duplicate_review_rows(_tables(spark, root))
 
 
 def period_attribution_month(spark: SparkSession, root: str) -> DataFrame:
+    """Every consumption period with the day numbers that decide its month, and the month."""
     return billing.period_attribution_month(_tables(spark, root))
 
 
 def period_shifted_month(spark: SparkSession, root: str) -> DataFrame:
+    """Every consumption period's attributed month and the month two months earlier."""
     return billing.period_shifted_month(_tables(spark, root))
 
 
 def peer_group_average(spark: SparkSession, root: str) -> DataFrame:
+    """Average usage per service of every stored peer-group month."""
     return billing.peer_group_average(_tables(spark, root))
 
 
 def review_deviation(spark: SparkSession, root: str, tolerance: float = 0.5) -> DataFrame:
+    """Open reviews whose prior-period average departs from the peer average."""
     return billing.review_deviation(_tables(spark, root), tolerance)
 
 
 # profiling
 def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts, NULL and repeated keys, and dangling references of the ten source tables."""
     return profiling.source_quality_report(_tables(spark, root))
 
 
 def history_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored history keys with several rows or conflicting values."""
     return profiling.history_key_conflicts(_tables(spark, root))
 
 
 def approx_reviewed_services(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct services under open review per usage type, with exact review counts."""
     return profiling.approx_reviewed_services(_tables(spark, root))
 
 
@@ -143,27 +160,33 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_attempt_id(spark: SparkSession, root: str) -> DataFrame:
+    """The latest attempt id and attempt count of every load and run."""
     return runlog.latest_attempt_id(_log(spark, root))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: attempts by outcome, rows written, and whether the run failed."""
     return runlog.run_summary(_log(spark, root))
 
 
 def recent_attempts(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The most recently started load attempts with their outcome."""
     return runlog.recent_attempts(_log(spark, root), n)
 
 
 def recent_failures(spark: SparkSession, root: str, now: dt.datetime | str = RECENT_FAILURES_NOW,
                     window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Failed attempts started within ``window`` before ``now``, and whether the check passes."""
     return runlog.recent_failures(_log(spark, root), now, window)
 
 
 def error_excerpts(spark: SparkSession, root: str) -> DataFrame:
+    """Failure messages cut to the lengths kept in the log (4,000) and in the summary (300)."""
     return runlog.error_excerpts(_log(spark, root))
 
 
 def load_attempt_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per configured load: attempts by outcome, last success and mean successful duration."""
     t = _tables(spark, root)
     return runlog.load_attempt_history(t.load_log, t.load_control)
 
@@ -171,35 +194,42 @@ def load_attempt_history(spark: SparkSession, root: str) -> DataFrame:
 def stale_started_attempts(spark: SparkSession, root: str,
                            now: dt.datetime | str = STALE_ATTEMPTS_NOW,
                            age: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+    """Attempts left STARTED longer than ``age`` before ``now``, which a restart treats as unfinished."""
     return runlog.stale_started_attempts(_log(spark, root), now, age)
 
 
 def latest_attempt_per_load(spark: SparkSession, root: str) -> DataFrame:
+    """Each load's most recently started attempt: the current status board."""
     return runlog.latest_attempt_per_load(_log(spark, root))
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of successful durations per target."""
     return runlog.approx_duration_quantiles(_log(spark, root))
 
 
 def load_duration_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly attempts, failures and successful durations per target."""
     return runlog.load_duration_trend(_log(spark, root))
 
 
 # control table
 def control_not_null_check(spark: SparkSession, root: str) -> DataFrame:
+    """Control rows with NULL in a required column; any row means a write would be refused."""
     return ctl.control_not_null_check(_tables(spark, root).load_control)
 
 
 def assign_load_ids(spark: SparkSession, root: str,
                     target_tables: tuple[str, ...] = ("peer_average_v2",
                                                       "prior_period_average_v2")) -> DataFrame:
+    """New load ids for ``target_tables``, above every existing id and rising in list order."""
     return ctl.assign_load_ids(_tables(spark, root).load_control, list(target_tables))
 
 
 def control_insert_missing(spark: SparkSession, root: str, now: dt.datetime | str | None = None,
                            catalog: str = ctl.DEFAULT_CATALOG,
                            schema: str = ctl.DEFAULT_SCHEMA) -> DataFrame:
+    """The control table after inserting the seed loads that are missing; existing rows stay as they are."""
     seeds = ctl.seed_rows(spark, catalog, schema)
     merged = ctl.insert_missing_seeds(_tables(spark, root).load_control, seeds, _now(now))
     return merged.select(*ctl.CONTROL_OUTPUT_COLUMNS)
@@ -208,12 +238,14 @@ def control_insert_missing(spark: SparkSession, root: str, now: dt.datetime | st
 def control_upsert(spark: SparkSession, root: str, now: dt.datetime | str | None = None,
                    catalog: str = ctl.DEFAULT_CATALOG,
                    schema: str = ctl.DEFAULT_SCHEMA) -> DataFrame:
+    """The control table after upserting the seed loads: matched rows take the seed settings."""
     seeds = ctl.seed_rows(spark, catalog, schema)
     merged = ctl.upsert_seeds(_tables(spark, root).load_control, seeds, _now(now))
     return merged.select(*ctl.CONTROL_OUTPUT_COLUMNS)
 
 
 def control_job_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The owning job of every control row after assigning jobs by target name."""
     filled = ctl.backfill_job_names(_tables(spark, root).load_control,
                                     ctl.DEFAULT_JOB_ASSIGNMENTS)
     return filled.select("load_id", "job_name")
@@ -221,11 +253,13 @@ def control_job_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def add_control_column(spark: SparkSession, root: str, column: str = "job_name",
                        data_type: str = "string") -> DataFrame:
+    """The control table's columns after adding ``column`` if it is absent."""
     from billflow.operators.merge import add_column
     return ctl.control_columns(add_column(_tables(spark, root).load_control, column, data_type))
 
 
 def active_loads(spark: SparkSession, root: str, job_name: str = ctl.BILLING_JOB) -> DataFrame:
+    """The job's active loads in execution order."""
     return ctl.active_loads(_tables(spark, root).load_control, job_name)
 
 
@@ -233,11 +267,13 @@ def active_loads(spark: SparkSession, root: str, job_name: str = ctl.BILLING_JOB
 def framework_setup(spark: SparkSession, root: str, now: dt.datetime | str | None = None,
                     catalog: str = ctl.DEFAULT_CATALOG,
                     schema: str = ctl.DEFAULT_SCHEMA) -> DataFrame:
+    """Create missing framework tables, insert missing seed loads, verify; the control table afterwards."""
     fw = _framework(spark, root, "setup", catalog, schema)
     return fw.setup(_now(now)).select(*ctl.CONTROL_OUTPUT_COLUMNS)
 
 
 def setup_check(spark: SparkSession, root: str, job_name: str = ctl.BILLING_JOB) -> DataFrame:
+    """Whether the framework tables exist and the job has a control row."""
     fw = _framework(spark, root, "setup-check")
     fw.ensure_tables()
     return fw.setup_report(job_name)
@@ -246,6 +282,7 @@ def setup_check(spark: SparkSession, root: str, job_name: str = ctl.BILLING_JOB)
 def control_reseed(spark: SparkSession, root: str, now: dt.datetime | str | None = None,
                    catalog: str = ctl.DEFAULT_CATALOG,
                    schema: str = ctl.DEFAULT_SCHEMA) -> DataFrame:
+    """Manual maintenance: add job_name if absent, backfill jobs, upsert the seed loads."""
     fw = _framework(spark, root, "reseed", catalog, schema)
     columns = [c for c in ctl.CONTROL_OUTPUT_COLUMNS if c != "created_at"]
     return fw.reseed(_now(now)).select(*columns)
@@ -277,12 +314,14 @@ def _load_target(spark: SparkSession, root: str, query_key: str, label: str,
 
 def peer_average_load(spark: SparkSession, root: str, now: dt.datetime | str | None = None,
                       run_id: str | None = None) -> DataFrame:
+    """Load the peer_average target and return its content afterwards."""
     return _load_target(spark, root, "peer_average_q", "peer-load", now, run_id)[1]
 
 
 def prior_period_average_load(spark: SparkSession, root: str,
                               now: dt.datetime | str | None = None,
                               run_id: str | None = None) -> DataFrame:
+    """Load the prior_period_average target and return its content afterwards."""
     return _load_target(spark, root, "prior_period_average_q", "prior-load", now, run_id)[1]
 
 
@@ -418,6 +457,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job over an extract folder and print its result."""
     from billflow.session import build_session
     args = argv if argv is not None else sys.argv[1:]
     if len(args) != 2 or args[0] not in JOBS:
