@@ -44,11 +44,11 @@ SOURCE_REFERENCES = [
 _KEY_WIDTH = max(len(keys) for keys in SOURCE_KEYS.values())
 
 
-def _key_struct(keys: Sequence[str]):
-    """Key columns as a fixed-width struct of BIGINTs (all keys are integers)."""
+def _key_columns(keys: Sequence[str]):
+    """Key columns as fixed-width BIGINT columns k0..kN (all keys are integers)."""
     cols = [F.col(k).cast("bigint") for k in keys]
     cols += [F.lit(None).cast("bigint")] * (_KEY_WIDTH - len(keys))
-    return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(cols)])
+    return [c.alias(f"k{i}") for i, c in enumerate(cols)]
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -61,23 +61,26 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 def key_profiles(t: SourceTables, tables: dict[str, list[str]] = SOURCE_KEYS) -> DataFrame:
     """rows, null_key_rows and repeated_key_rows of every table, in one aggregation.
 
-    All tables' keys are unioned as (table_name, key) rows and counted per
-    key in one shuffle with map-side partial counts, then summed per table.
+    All tables' keys are unioned as (table index, k0..kN) rows of plain
+    integers and counted per key in one shuffle with map-side partial counts,
+    then summed per table.
     """
     spark = t.spark
+    names = list(tables)
+    key_cols = [f"k{i}" for i in range(_KEY_WIDTH)]
     keyed = _union([
-        t[name].select(F.lit(name).alias("table_name"), _key_struct(keys).alias("key"),
+        t[name].select(F.lit(i).alias("t"), *_key_columns(keys),
                        F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
                        .alias("_null"))
-        for name, keys in tables.items()])
-    per_key = keyed.groupBy("table_name", "key", "_null").agg(F.count(F.lit(1)).alias("n"))
-    stats = per_key.groupBy("table_name").agg(
+        for i, (name, keys) in enumerate(tables.items())])
+    per_key = keyed.groupBy("t", *key_cols, "_null").agg(F.count(F.lit(1)).alias("n"))
+    stats = per_key.groupBy("t").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("_null"), F.col("n"))).alias("null_key_rows"),
         F.sum(F.when(~F.col("_null") & (F.col("n") > 1), F.col("n"))).alias("repeated_key_rows"))
-    names = spark.createDataFrame([(n,) for n in tables], "table_name string")
+    listed = spark.createDataFrame(list(enumerate(names)), "t int, table_name string")
     checks = ["rows", "null_key_rows", "repeated_key_rows"]
-    return (names.join(stats, "table_name", "left")
+    return (listed.join(stats, "t", "left")
             .select("table_name", F.inline(F.array(*[
                 F.struct(F.lit(c).alias("check_name"),
                          F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("observed"))
