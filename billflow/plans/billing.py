@@ -167,6 +167,22 @@ def previous_billed_periods(probes: DataFrame, billing_periods: DataFrame) -> Da
                          out="previous_period_id")
 
 
+def review_cycle_periods(t: SourceTables) -> DataFrame:
+    """Distinct (cycle_id, period_id) of every review: its service's cycle and its period.
+
+    The previous-period answer depends only on this pair, so these are the
+    probes of the as-of lookup for any subset of reviews. They are taken from
+    two columns of ``reviews`` reduced to distinct (service, period) pairs
+    before the service lookup (a hot service becomes a few rows), so the
+    lookup never needs a second pass over the activities and orders.
+    """
+    pairs = (t.reviews.select("service_id", "period_id")
+             .where(F.col("service_id").isNotNull() & F.col("period_id").isNotNull())
+             .distinct())
+    return (pairs.join(t.services.select("service_id", "cycle_id"), "service_id")
+            .select("cycle_id", "period_id"))
+
+
 def previous_period(t: SourceTables) -> DataFrame:
     """Every consumption period with the previous billed period of its cycle."""
     lookup = previous_billed_periods(t.usage_periods, t.billing_periods)
@@ -178,7 +194,7 @@ def previous_period(t: SourceTables) -> DataFrame:
 def _reviews_with_previous(t: SourceTables, open_status: int, review_activity: int,
                            how: str = "inner") -> DataFrame:
     reviews = open_reviews(t, open_status, review_activity)
-    lookup = previous_billed_periods(reviews, t.billing_periods)
+    lookup = previous_billed_periods(review_cycle_periods(t), t.billing_periods)
     return reviews.join(lookup, ["cycle_id", "period_id"], how)
 
 
@@ -215,7 +231,7 @@ def review_consumption_comparison(t: SourceTables, open_status: int = OPEN_STATU
     reviews = facts.join(services, "service_id")
     periods = period_months(t).select("period_id", "yr", "mth")
     peers = t.peer_totals.select(*PEER_KEYS, "total_usage", "n_services")
-    lookup = previous_billed_periods(reviews, t.billing_periods)
+    lookup = previous_billed_periods(review_cycle_periods(t), t.billing_periods)
     history = t.usage_history.select(
         "service_id", "usage_type", F.col("period_id").alias("previous_period_id"),
         F.col("avg_usage").alias("prior_avg"))
