@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billflow.functions.timing import instant_lit
+from billflow.operators.conform import apply_defaults
 from billflow.operators.merge import (add_column, assign_ids, merge_insert_missing,
                                       merge_upsert, update_where)
 from billflow.sources.declared import CONTROL_REQUIRED, CONTROL_SCHEMA
@@ -74,11 +75,12 @@ def seed_rows(spark: SparkSession, catalog: str = DEFAULT_CATALOG,
 
 
 def _stamped(seeds: DataFrame, now: dt.datetime | str) -> DataFrame:
+    """Seed rows with the table's defaults for the columns they leave out."""
     ts = instant_lit(now)
-    return seeds.withColumns({"created_at": ts, "modified_at": ts,
-                              "parent_query_id": F.lit(None).cast("bigint"),
-                              "join_column": F.lit(None).cast("string"),
-                              "incremental_filter_field": F.lit(None).cast("string")})
+    return apply_defaults(seeds, {"created_at": ts, "modified_at": ts,
+                                  "parent_query_id": F.lit(None).cast("bigint"),
+                                  "join_column": F.lit(None).cast("string"),
+                                  "incremental_filter_field": F.lit(None).cast("string")})
 
 
 def _finish(merged: DataFrame, columns: Sequence[str]) -> DataFrame:
