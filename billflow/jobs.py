@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from billflow.functions.timing import utc_instant
 from billflow.loads.framework import Framework
 from billflow.loads.registry import SOURCE_PREFIX, TARGETS, default_registry
-from billflow.loads.runner import (LoadContext, job_loads, outcomes_frame, restart_job,
+from billflow.loads.runner import (job_loads, outcomes_frame, restart_job,
                                    run_job, run_load)
 from billflow.loads.warehouse import TableName
 from billflow.operators.conform import add_audit_columns, conform_schema

@@ -61,11 +61,3 @@ def apply_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """Add columns that are absent with their default; explicit values are kept."""
     absent = {name: value for name, value in defaults.items() if name not in df.columns}
     return df.withColumns(absent) if absent else df
-
-
-def fill_missing_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Columns of ``schema`` absent from ``df`` become typed NULLs, in schema order."""
-    return df.select(*[
-        (df[f.name].cast(f.dataType) if f.name in df.columns
-         else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields])

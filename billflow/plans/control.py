@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from billflow.functions.timing import instant_lit
 from billflow.operators.conform import apply_defaults
@@ -161,10 +160,3 @@ def active_loads(control: DataFrame, job_name: str = BILLING_JOB) -> DataFrame:
     return rows.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("ordinal"),
                        "load_id", "target_catalog", "target_schema", "target_table",
                        "load_type", "query_key", "run_order")
-
-
-def empty_control(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], CONTROL_SCHEMA)
-
-
-CONTROL_TYPES: dict[str, T.DataType] = {f.name: f.dataType for f in CONTROL_SCHEMA.fields}
