@@ -138,6 +138,17 @@ def review_deviation(spark: SparkSession, root: str, tolerance: float = 0.5) ->
     return billing.review_deviation(_tables(spark, root), tolerance)
 
 
+def peer_group_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change of each peer group's stored average per service."""
+    return billing.peer_group_drift(_tables(spark, root))
+
+
+def review_backlog_age(spark: SparkSession, root: str,
+                       now: dt.datetime | str = STALE_ATTEMPTS_NOW) -> DataFrame:
+    """Open reviews per location, category and age of their order at ``now``."""
+    return billing.review_backlog_age(_tables(spark, root), now)
+
+
 # profiling
 def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Row counts, NULL and repeated keys, and dangling references of the ten source tables."""

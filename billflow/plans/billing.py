@@ -24,12 +24,15 @@ adaptive execution splits that skewed partition of the ``service_id`` joins.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billflow.functions.calendar import attribution_month, days_left, shift_month
 from billflow.functions.numeric import decimal_ratio
+from billflow.functions.timing import instant_lit
 from billflow.operators.asof import latest_before
 from billflow.sources.tables import SourceTables
 
@@ -325,3 +328,64 @@ def review_deviation(t: SourceTables, tolerance: float = 0.5, open_status: int =
     return (rows.withColumn("usage_ratio", ratio)
             .select("review_id", "service_id", "period_id", "usage_type", "peer_avg",
                     "prior_avg", "usage_ratio", direction.alias("direction")))
+
+
+def peer_group_drift(t: SourceTables) -> DataFrame:
+    """Month-over-month change of each peer group's stored average usage per service.
+
+    Per peer group and month: ``peer_avg`` pools the distinct stored rows of
+    that month (sum of totals over sum of service counts, DECIMAL(20,6));
+    ``prev_peer_avg`` is the same for the calendar month before (NULL when that
+    month is not stored); ``change_ratio = peer_avg / prev_peer_avg``
+    (DECIMAL(20,6), NULL when either is NULL or the previous one is 0). A peer
+    total that jumps between loads shows up as a ratio far from 1. The month
+    before is found by an equi-join on a month number, not a window, so groups
+    of any size stay spread out.
+    """
+    groups = ["location_id", "category", "subcategory", "usage_type"]
+    monthly = (t.peer_totals.distinct()
+               .groupBy(*groups, "yr", "mth")
+               .agg(F.sum("total_usage").alias("total_usage"),
+                    F.sum("n_services").alias("n_services"))
+               .withColumn("peer_avg", decimal_ratio(F.col("total_usage"), F.col("n_services")))
+               .withColumn("_month", F.col("yr") * 12 + F.col("mth")))
+    previous = monthly.select(*groups, (F.col("_month") + 1).alias("_month"),
+                              F.col("peer_avg").alias("prev_peer_avg"))
+    ratio = F.try_divide(F.col("peer_avg"), F.col("prev_peer_avg")).cast(T.DecimalType(20, 6))
+    return (monthly.join(previous, [*groups, "_month"], "left")
+            .select(*groups, "yr", "mth", "peer_avg", "prev_peer_avg",
+                    ratio.alias("change_ratio")))
+
+
+# Age buckets of open reviews, in days since their order was created.
+BACKLOG_BUCKETS = [(0, 7, "0-7d"), (8, 30, "8-30d"), (31, 90, "31-90d"), (91, None, "91d+")]
+
+
+def review_backlog_age(t: SourceTables, now: dt.datetime | str, open_status: int = OPEN_STATUS,
+                       review_activity: int = REVIEW_ACTIVITY) -> DataFrame:
+    """Open reviews per location, category and age of their order at ``now``.
+
+    Age is whole days from the order's ``created_at`` to ``now`` (UTC dates);
+    orders created after ``now`` fall in ``not_yet_created``. Reviews whose
+    service has no known location are counted under a NULL location, so the
+    counts add up to open_reviews. Sizes the field backlog per area.
+    """
+    orders = (t.work_orders.where(F.col("status_id") == open_status)
+              .select("order_id", "created_at"))
+    activities = (t.order_activities.where(F.col("activity_id") == review_activity)
+                  .select("order_activity_id", "order_id", "service_id"))
+    reviews = t.reviews.select("review_id", "order_activity_id", "service_id")
+    services = (t.services.select("service_id", "category")
+                .join(service_locations(t).select("service_id", "location_id"),
+                      "service_id", "left"))
+    age = F.datediff(F.to_date(instant_lit(now)), F.to_date("created_at"))
+    bucket = F.when(age < 0, "not_yet_created")
+    for low, high, label in BACKLOG_BUCKETS:
+        bucket = bucket.when(age <= high, label) if high is not None else bucket.when(
+            age >= low, label)
+    return (reviews.join(activities, ["order_activity_id", "service_id"])
+            .join(orders, "order_id")
+            .join(services, "service_id")
+            .groupBy("location_id", "category", bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.min("created_at").alias("oldest_created_at")))

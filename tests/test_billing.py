@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from billflow.plans import billing, reference_sql
@@ -40,3 +42,54 @@ def test_review_deviation_against_brute_force(spark, data_dir):
         want.append((r.review_id, r.service_id, r.period_id, r.usage_type, r.peer_avg,
                      r.prior_avg, ratio, direction))
     assert got == sorted(want) and len(got) > 0
+
+
+def test_peer_group_drift_against_brute_force(spark, data_dir):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    root = data_dir / "odd"
+    t = SourceTables.parquet(spark, str(root))
+    rows = set(tuple(r) for r in t.peer_totals.collect())
+    pooled = {}
+    for loc, cat, sub, ut, yr, mth, total, n in rows:
+        key = (loc, cat, sub, ut, yr * 12 + mth)
+        acc = pooled.setdefault(key, [None, None, (yr, mth)])
+        if total is not None:
+            acc[0] = (acc[0] or 0) + total
+        if n is not None:
+            acc[1] = (acc[1] or 0) + n
+    six = Decimal("0.000001")
+    avg = {k: None if v[0] is None or v[1] is None else
+           (v[0] / Decimal(v[1])).quantize(six, rounding=ROUND_HALF_UP)
+           for k, v in pooled.items()}
+    want = []
+    for k, v in pooled.items():
+        prev = avg.get(k[:4] + (k[4] - 1,))
+        ratio = None if avg[k] is None or prev in (None, 0) else (avg[k] / prev).quantize(
+            six, rounding=ROUND_HALF_UP)
+        want.append(k[:4] + v[2] + (avg[k], prev, ratio))
+    got = [tuple(r) for r in billing.peer_group_drift(t).collect()]
+    assert Counter(got) == Counter(want)
+
+
+def test_review_backlog_age_adds_up(spark, data_dir):
+    import datetime as dt
+
+    t = SourceTables.parquet(spark, str(data_dir / "odd"))
+    now = dt.datetime(2025, 6, 30, 12, tzinfo=dt.timezone.utc)
+    got = billing.review_backlog_age(t, now).collect()
+    assert sum(r.reviews for r in got) == billing.open_reviews(t).count()
+    reviews = {r.review_id for r in billing.open_reviews(t).collect()}
+    created = {r.order_activity_id: r for r in t.order_activities.collect()}
+    orders = {r.order_id: r.created_at for r in t.work_orders.collect()}
+    buckets = Counter()
+    for r in t.reviews.collect():
+        if r.review_id not in reviews:
+            continue
+        age = (now.date() - orders[created[r.order_activity_id].order_id].date()).days
+        buckets["not_yet_created" if age < 0 else "0-7d" if age <= 7 else "8-30d"
+                if age <= 30 else "31-90d" if age <= 90 else "91d+"] += 1
+    by_bucket = Counter()
+    for r in got:
+        by_bucket[r.age_bucket] += r.reviews
+    assert by_bucket == buckets
