@@ -15,6 +15,7 @@ BILLING_QUERIES = [
     "review_attribution_month", "review_locations", "shifted_month_peer_average",
     "review_consumption_comparison", "dropped_reviews", "duplicate_review_rows",
     "period_attribution_month", "period_shifted_month", "peer_group_average",
+    "peer_group_drift",
 ]
 
 
@@ -93,3 +94,10 @@ def test_review_backlog_age_adds_up(spark, data_dir):
     for r in got:
         by_bucket[r.age_bucket] += r.reviews
     assert by_bucket == buckets
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backlog_matches_reference_sql(spark, data_dir, folder):
+    root = data_dir / folder
+    df = billing.review_backlog_age(SourceTables.parquet(spark, str(root)), "2025-12-31T23:59:59Z")
+    assert_same_rows(df, root, reference_sql("review_backlog_age"))

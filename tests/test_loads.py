@@ -156,3 +156,14 @@ def test_empty_extract_empties_target_and_succeeds(spark):
     last = fw.runlog.attempts().orderBy(F.col("log_id").desc()).first()
     assert (last.state, last.rows_read, last.rows_written) == ("SUCCEEDED", 0, 0)
     assert last.staged_path.endswith("/c/s/peer_average/run-empty")
+
+
+def test_failure_message_is_cut_to_4000_characters(spark):
+    fw = _framework(spark, "test-error")
+    # A made-up traceback with quotes and line breaks, longer than the log keeps.
+    error = ("Traceback 'quoted' \"double\"\n" * 400)[:5000]
+    log_id = fw.runlog.start(1, "t", "q", "run-e", "tester", NOW)
+    fw.runlog.fail(log_id, error, NOW)
+    row = fw.runlog.attempts().where(F.col("log_id") == log_id).first()
+    assert row.state == "FAILED" and row.error == error[:4000] and len(row.error) == 4000
+    assert row.duration_seconds == 0.0 and row.rows_written is None

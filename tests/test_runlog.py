@@ -82,6 +82,7 @@ def test_fold_restores_attempts_from_shuffled_events(spark):
                      "duration_seconds": None if end is None else float(
                          math.floor(end.timestamp()) - math.floor(start.timestamp())),
                      "rows_written": i if state == "SUCCEEDED" else None,
+                     # made-up failure text for the test
                      "error": "boom 'x'" if state == "FAILED" else None})
     log = _log(spark, rows)
     starts = log.select(*runlog.START_FIELDS).orderBy(F.rand(3))
