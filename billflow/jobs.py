@@ -149,6 +149,17 @@ def review_backlog_age(spark: SparkSession, root: str,
     return billing.review_backlog_age(_tables(spark, root), now)
 
 
+def review_deviation_by_location(spark: SparkSession, root: str,
+                                 tolerance: float = 0.5) -> DataFrame:
+    """Per location and month, the share of compared readings that are high or low."""
+    return billing.review_deviation_by_location(_tables(spark, root), tolerance)
+
+
+def stale_peer_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Peer groups whose stored totals stop before the months their open reviews need."""
+    return billing.stale_peer_totals(_tables(spark, root))
+
+
 # profiling
 def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Row counts, NULL and repeated keys, and dangling references of the ten source tables."""

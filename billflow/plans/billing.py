@@ -389,3 +389,69 @@ def review_backlog_age(t: SourceTables, now: dt.datetime | str, open_status: int
             .groupBy("location_id", "category", bucket.alias("age_bucket"))
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.min("created_at").alias("oldest_created_at")))
+
+
+def review_deviation_by_location(t: SourceTables, tolerance: float = 0.5,
+                                 open_status: int = OPEN_STATUS,
+                                 review_activity: int = REVIEW_ACTIVITY) -> DataFrame:
+    """Per location and attributed month: how many compared readings are high, low or in line.
+
+    Built on ``review_deviation``; ``high_share`` and ``low_share`` are the
+    fractions of compared readings outside the tolerance band. Shows where
+    readings drift away from their peer groups.
+    """
+    deviations = review_deviation(t, tolerance, open_status, review_activity)
+    placed = (deviations
+              .join(service_locations(t).select("service_id", "location_id"), "service_id")
+              .join(period_months(t).select("period_id", "yr", "mth"), "period_id"))
+    return (placed.groupBy("location_id", "yr", "mth")
+            .agg(F.count(F.lit(1)).alias("compared"),
+                 F.count_if(F.col("direction") == "high").alias("high"),
+                 F.count_if(F.col("direction") == "low").alias("low"))
+            .withColumns({"high_share": F.col("high") / F.col("compared"),
+                          "low_share": F.col("low") / F.col("compared")}))
+
+
+def stale_peer_totals(t: SourceTables, open_status: int = OPEN_STATUS,
+                      review_activity: int = REVIEW_ACTIVITY) -> DataFrame:
+    """Peer groups whose newest stored month is older than a month their open reviews need.
+
+    Per peer group (location, category, subcategory, usage type) with open
+    reviews: the newest attributed month the reviews need, the newest month
+    stored in peer_totals (NULL if none), the number of months between them and
+    the reviews in months after the newest stored one. Such reviews drop out of
+    peer_average for lack of a peer row.
+    """
+    groups = ["location_id", "category", "subcategory", "usage_type"]
+    month = F.col("yr") * 12 + F.col("mth") - 1
+    needed = (_review_peer_keys(t, open_status, review_activity)
+              .withColumn("_month", month))
+    stored = (t.peer_totals.groupBy(*groups)
+              .agg(F.max(F.col("yr") * 12 + F.col("mth") - 1).alias("_stored")))
+    per_group = (needed.join(stored, groups, "left")
+                 .groupBy(*groups)
+                 .agg(F.max("_month").alias("_needed"), F.max("_stored").alias("_stored"),
+                      F.count_if(F.col("_stored").isNull()
+                                 | (F.col("_month") > F.col("_stored"))).alias("reviews_after")))
+    return (per_group.where(F.col("_stored").isNull() | (F.col("_needed") > F.col("_stored")))
+            .select(*groups, _month_start("_needed").alias("newest_needed_month"),
+                    _month_start("_stored").alias("newest_stored_month"),
+                    (F.col("_needed") - F.col("_stored")).alias("months_behind"),
+                    "reviews_after"))
+
+
+def _month_start(month_number: str):
+    """First day of the month numbered ``year * 12 + month - 1``."""
+    n = F.col(month_number)
+    return F.make_date(F.floor(n / 12).cast("int"), (n % 12 + 1).cast("int"), F.lit(1))
+
+
+def _review_peer_keys(t: SourceTables, open_status: int, review_activity: int) -> DataFrame:
+    """Open reviews with the full peer key they look up (attributed month included)."""
+    periods = period_months(t).where(F.col("yr").isNotNull()).select("period_id", "yr", "mth")
+    services = (t.services.select("service_id", *SERVICE_ATTRIBUTES)
+                .join(service_locations(t).select("service_id", "location_id"), "service_id"))
+    return (open_review_facts(t, open_status, review_activity)
+            .join(services, "service_id")
+            .join(periods, "period_id")
+            .select("review_id", *PEER_KEYS))

@@ -101,3 +101,45 @@ def test_backlog_matches_reference_sql(spark, data_dir, folder):
     root = data_dir / folder
     df = billing.review_backlog_age(SourceTables.parquet(spark, str(root)), "2025-12-31T23:59:59Z")
     assert_same_rows(df, root, reference_sql("review_backlog_age"))
+
+
+def test_review_deviation_by_location_against_brute_force(spark, data_dir):
+    t = SourceTables.parquet(spark, str(data_dir / "odd"))
+    locations = {r.service_id: r.location_id for r in billing.service_locations(t).collect()}
+    months = {r.period_id: (r.yr, r.mth) for r in billing.period_months(t).collect()}
+    want = {}
+    for r in billing.review_deviation(t).collect():
+        if r.service_id not in locations or r.period_id not in months:
+            continue
+        key = (locations[r.service_id],) + months[r.period_id]
+        acc = want.setdefault(key, [0, 0, 0])
+        acc[0] += 1
+        acc[1] += r.direction == "high"
+        acc[2] += r.direction == "low"
+    got = {(r.location_id, r.yr, r.mth): [r.compared, r.high, r.low]
+           for r in billing.review_deviation_by_location(t).collect()}
+    assert got == want and got
+
+
+def test_stale_peer_totals_against_brute_force(spark, data_dir):
+    import datetime as dt
+
+    t = SourceTables.parquet(spark, str(data_dir / "odd"))
+    stored = {}
+    for r in t.peer_totals.collect():
+        key = (r.location_id, r.category, r.subcategory, r.usage_type)
+        stored[key] = max(stored.get(key, -1), r.yr * 12 + r.mth - 1)
+    needed = {}
+    for r in billing._review_peer_keys(t, 5, 102010).collect():
+        key = (r.location_id, r.category, r.subcategory, r.usage_type)
+        needed.setdefault(key, []).append(r.yr * 12 + r.mth - 1)
+    want = {}
+    for key, ms in needed.items():
+        s = stored.get(key)
+        if s is None or max(ms) > s:
+            def day(m):
+                return None if m is None else dt.date(m // 12, m % 12 + 1, 1)
+            want[key] = (day(max(ms)), day(s), None if s is None else max(ms) - s,
+                         sum(1 for m in ms if s is None or m > s))
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in billing.stale_peer_totals(t).collect()}
+    assert got == want and got
