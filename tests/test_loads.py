@@ -167,3 +167,20 @@ def test_failure_message_is_cut_to_4000_characters(spark):
     row = fw.runlog.attempts().where(F.col("log_id") == log_id).first()
     assert row.state == "FAILED" and row.error == error[:4000] and len(row.error) == 4000
     assert row.duration_seconds == 0.0 and row.rows_written is None
+
+
+def test_compaction_keeps_every_attempt_and_open_ones_stay_open(spark):
+    fw = _framework(spark, "test-compact")
+    log = fw.runlog
+    first = log.start(1, "t", "q", "run-c", "tester", NOW)
+    log.succeed(first, 5, 5, "/staged", NOW + dt.timedelta(seconds=3))
+    second = log.start(2, "u", "q", "run-c", "tester", NOW)
+    before = sorted(map(tuple, log.attempts().collect()))
+    assert log.compact() == 1
+    assert sorted(map(tuple, log.attempts().collect())) == before
+    assert fw.warehouse.read(log.starts).count() == 1
+    assert fw.warehouse.read(log.ends).count() == 0
+    log.fail(second, "made-up failure", NOW + dt.timedelta(seconds=1))
+    states = {r.log_id: r.state for r in log.attempts().collect()}
+    assert states == {first: "SUCCEEDED", second: "FAILED"}
+    assert log.compact() == 2 and log.attempts().count() == 2
