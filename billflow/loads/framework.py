@@ -49,10 +49,9 @@ class Framework:
         self.runlog = RunLog(self.warehouse, TableName(catalog, schema, LOG_TABLE))
         self.staging_root = f"{self.root}/staging"
 
-    def target(self, query_key: str, catalog: str | None = None,
-               schema: str | None = None) -> TableName:
-        table = query_key[:-2] if query_key.endswith("_q") else query_key
-        return TableName(catalog or self.catalog, schema or self.schema, table)
+    def target(self, query_key: str) -> TableName:
+        """The default target table of a registered query in this catalog and schema."""
+        return TableName(self.catalog, self.schema, TARGETS[query_key].table)
 
     # existing data
     def attach_existing(self, control_location: str | None = None,
@@ -78,8 +77,8 @@ class Framework:
         return self.warehouse.replace(self.control_name, new_control, tag="control")
 
     # setup
-    def ensure_tables(self, targets: Sequence[TableName] | None = None) -> dict[str, bool]:
-        """Create control, log and target tables if absent; return what was created."""
+    def ensure_tables(self) -> dict[str, bool]:
+        """Create control, log and the two targets if absent; return what was created."""
         created = {
             CONTROL_TABLE: self.warehouse.ensure_table(
                 self.control_name, CONTROL_SCHEMA,
@@ -89,19 +88,17 @@ class Framework:
         self.runlog.ensure()
         created[LOG_TABLE] = not existed_log
         for key, definition in TARGETS.items():
-            for name in targets or [self.target(key)]:
-                if name.table != self.target(key).table:
-                    continue
-                created[name.full] = self.warehouse.ensure_table(
-                    name, definition.schema, definition.comment, list(definition.required))
+            name = self.target(key)
+            created[name.full] = self.warehouse.ensure_table(
+                name, definition.schema, definition.comment, list(definition.required))
         return created
 
     def ensure_targets_for(self, rows: Sequence[dict]) -> None:
-        """Create the target of every control row whose query has a declared target."""
+        """Create the target of every control row whose query declares a target schema."""
         for row in rows:
             definition = TARGETS.get(row["query_key"])
-            name = TableName(row["target_catalog"], row["target_schema"], row["target_table"])
-            if definition is not None and name.table == self.target(row["query_key"]).table:
+            if definition is not None:
+                name = TableName(row["target_catalog"], row["target_schema"], row["target_table"])
                 self.warehouse.ensure_table(name, definition.schema, definition.comment,
                                             list(definition.required))
 

@@ -54,17 +54,19 @@ def default_registry() -> Registry:
 
 @dataclass(frozen=True)
 class TargetDefinition:
+    table: str
     schema: T.StructType
     required: tuple[str, ...]
     comment: str
 
 
-# Target tables by query key: the table a load of that query must write to.
+# Target of each query key: its default table name, schema, NOT NULL columns and comment.
 TARGETS: dict[str, TargetDefinition] = {
     "peer_average_q": TargetDefinition(
-        PEER_AVERAGE_TARGET, tuple(PEER_AVERAGE_REQUIRED),
+        "peer_average", PEER_AVERAGE_TARGET, tuple(PEER_AVERAGE_REQUIRED),
         "Daily peer-group average per open consumption review."),
     "prior_period_average_q": TargetDefinition(
-        PRIOR_PERIOD_AVERAGE_TARGET, tuple(PRIOR_PERIOD_AVERAGE_REQUIRED),
+        "prior_period_average", PRIOR_PERIOD_AVERAGE_TARGET,
+        tuple(PRIOR_PERIOD_AVERAGE_REQUIRED),
         "Daily prior-period average per open consumption review."),
 }
