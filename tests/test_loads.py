@@ -184,3 +184,21 @@ def test_compaction_keeps_every_attempt_and_open_ones_stay_open(spark):
     states = {r.log_id: r.state for r in log.attempts().collect()}
     assert states == {first: "SUCCEEDED", second: "FAILED"}
     assert log.compact() == 2 and log.attempts().count() == 2
+
+
+def test_add_column_is_idempotent_and_reseed_changes_only_modified_at(spark):
+    fw = _framework(spark, "test-reseed")
+    fw.setup(NOW)
+    assert fw.warehouse.add_column(fw.control_name, "owner_team", "string") is True
+    assert fw.warehouse.add_column(fw.control_name, "owner_team", "string") is False
+    assert fw.control().columns[-1] == "owner_team"
+    assert fw.control().where(F.col("owner_team").isNotNull()).count() == 0
+    first = {r.load_id: r.asDict() for r in fw.reseed(NOW).collect()}
+    later = NOW + dt.timedelta(hours=1)
+    second = {r.load_id: r.asDict() for r in fw.reseed(later).collect()}
+    assert first.keys() == second.keys()
+    for load_id, row in second.items():
+        before = dict(first[load_id])
+        assert row["modified_at"] == later.replace(tzinfo=None)
+        before.pop("modified_at"), row.pop("modified_at")
+        assert row == before
