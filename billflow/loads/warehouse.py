@@ -91,9 +91,8 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self._database(name))}")
         if self.exists(name):
             return False
-        location = self._new_location(name, "init")
-        self.spark.createDataFrame([], schema).write.parquet(location)
-        self._create(name, schema, location, required)
+        # The folder is created by the first write; until then the table reads as empty.
+        self._create(name, schema, self._new_location(name, "init"), required)
         if comment:
             self.set_comment(name, comment)
         return True
