@@ -13,13 +13,15 @@ All lookups are inner equi-joins (NULL keys never match) and nothing is
 deduplicated: two activities for one service, period and type give two
 identical rows, which the loads keep on purpose.
 
-Join layout. The fact side (open reviews) is joined to the service-keyed
-lookups (services, then products and addresses) on ``service_id`` so one hash
-partitioning of the fact serves all of them; the period and peer lookups are
-dimension tables whose size does not grow with the review volume, and the
-planner broadcasts them when their measured size is under the broadcast
-threshold. One industrial service carries about a tenth of all activities;
-adaptive execution splits that skewed partition of the ``service_id`` joins.
+Join layout. The review facts (reviews of open orders' activities) are
+joined on unique ids first. Services, products and addresses are joined to
+each other (dimension tables only), so the facts meet them in a single
+sort-merge join on ``service_id``; one industrial service carries a large
+share of the activities, and adaptive execution splits that skewed partition.
+Periods and peer totals keep a fixed size whatever the review volume, and the
+planner broadcasts them by its own size check. The previous-period lookup is
+computed from distinct (cycle, period) pairs only and joined back; adaptive
+execution broadcasts it once its size is measured.
 """
 
 from __future__ import annotations
