@@ -38,16 +38,26 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = False)
 class SourceTables:
     """Named DataFrames that the plans read from.
 
-    Built either from a folder of Parquet files (one per table) or from
-    DataFrames handed in directly, so that the same plans run on production
-    extracts and on small hand-built inputs.
+    Built from a folder of Parquet files (one per table), from a source reader
+    such as ``billflow.sources.jdbc.JdbcSource`` (one parallel range read per
+    table), or from DataFrames handed in directly, so that the same plans run
+    on a remote database, on staged extracts and on small hand-built inputs.
+    Tables are read lazily, on first use.
     """
 
     def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame] | None = None,
-                 root: str | None = None):
+                 root: str | None = None, reader=None, splits: Mapping | None = None):
         self.spark = spark
         self._frames = dict(frames or {})
         self.root = root
+        self._reader = reader
+        self._splits = dict(splits or {})
+
+    @classmethod
+    def from_reader(cls, spark: SparkSession, reader, splits: Mapping | None = None
+                    ) -> "SourceTables":
+        """Tables read through ``reader.read(name, split)``, with an optional range split each."""
+        return cls(spark, reader=reader, splits=splits)
 
     @classmethod
     def parquet(cls, spark: SparkSession, root: str) -> "SourceTables":
@@ -59,9 +69,12 @@ class SourceTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.root is None:
+            if self._reader is not None:
+                self._frames[name] = self._reader.read(name, self._splits.get(name))
+            elif self.root is not None:
+                self._frames[name] = read_table(self.spark, self.root, name)
+            else:
                 raise KeyError(f"table {name!r} was not provided")
-            self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -80,5 +93,5 @@ class SourceTables:
 
     def replace(self, **frames: DataFrame) -> "SourceTables":
         """A copy with some tables swapped for other DataFrames."""
-        copy = SourceTables(self.spark, {**self._frames, **frames}, self.root)
-        return copy
+        return SourceTables(self.spark, {**self._frames, **frames}, self.root, self._reader,
+                            self._splits)
