@@ -51,12 +51,19 @@ def shared_dir(spark: SparkSession) -> str:
     folder is created and registered as the checkpoint directory, so later
     checkpoints and workspaces land in the same place.
     """
-    current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext handle only expose the conf.
+        context = None
+    if not current and context is not None:
+        current = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not current:
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="billflow-"))
+            current = context.getCheckpointDir()
     if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="billflow-"))
-        current = spark.sparkContext.getCheckpointDir()
+        current = tempfile.mkdtemp(prefix="billflow-")
     return current.rstrip("/")
 
 
