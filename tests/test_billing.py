@@ -15,7 +15,7 @@ BILLING_QUERIES = [
     "review_attribution_month", "review_locations", "shifted_month_peer_average",
     "review_consumption_comparison", "dropped_reviews", "duplicate_review_rows",
     "period_attribution_month", "period_shifted_month", "peer_group_average",
-    "peer_group_drift",
+    "peer_group_drift", "review_deviation", "review_deviation_by_location", "stale_peer_totals",
 ]
 
 
