@@ -14,6 +14,7 @@ Run one from the command line with
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -38,6 +39,8 @@ from billflow.sources.tables import SourceTables
 # Default instants of the log reports, so that their results are reproducible.
 RECENT_FAILURES_NOW = "2025-06-30T12:00:00Z"
 STALE_ATTEMPTS_NOW = "2025-12-31T23:59:59Z"
+# Default instant of the backlog report: the end of the extracts' last year.
+BACKLOG_NOW = "2025-12-31T23:59:59Z"
 RUN_BY = "billflow"
 # Job of the raw-copy loads of the source tables.
 SNAPSHOT_JOB = "source_snapshots"
@@ -144,7 +147,7 @@ def peer_group_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_backlog_age(spark: SparkSession, root: str,
-                       now: dt.datetime | str = STALE_ATTEMPTS_NOW) -> DataFrame:
+                       now: dt.datetime | str = BACKLOG_NOW) -> DataFrame:
     """Open reviews per location, category and age of their order at ``now``."""
     return billing.review_backlog_age(_tables(spark, root), now)
 
@@ -474,19 +477,39 @@ def partitioned_source_read(spark: SparkSession, root: str,
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: fn for name, fn in list(globals().items())
-    if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")
-    and name not in ("main",)}
+    if inspect.isfunction(fn) and fn.__module__ == __name__ and not name.startswith("_")}
+
+
+def _job_kwargs(fn: Callable, options: list[str]) -> dict:
+    """``--name value`` pairs as keyword arguments, typed like the parameter's default."""
+    params = inspect.signature(fn).parameters
+    kwargs = {}
+    for flag, value in zip(options[::2], options[1::2]):
+        name = flag.lstrip("-").replace("-", "_")
+        if name not in params or name in ("spark", "root"):
+            raise SystemExit(f"{fn.__name__} has no parameter {name!r}; "
+                             f"it takes {[p for p in params if p not in ('spark', 'root')]}")
+        default = params[name].default
+        kwargs[name] = type(default)(value) if isinstance(default, (int, float)) else value
+    return kwargs
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Run one job over an extract folder and print its result."""
+    """Run one job over an extract folder and print its result.
+
+    ``python -m billflow.jobs <job> <root> [--<parameter> <value> ...]``, for
+    instance ``--run_id 20250630_0400 --now 2025-06-30T04:00:00Z``.
+    """
     from billflow.session import build_session
     args = argv if argv is not None else sys.argv[1:]
-    if len(args) != 2 or args[0] not in JOBS:
-        print(f"usage: python -m billflow.jobs <job> <root>\njobs: {sorted(JOBS)}")
+    if len(args) < 2 or args[0] not in JOBS or len(args) % 2:
+        print("usage: python -m billflow.jobs <job> <root> [--<parameter> <value> ...]\n"
+              f"jobs: {sorted(JOBS)}")
         return 2
+    fn = JOBS[args[0]]
+    kwargs = _job_kwargs(fn, args[2:])
     spark = build_session()
-    result = JOBS[args[0]](spark, args[1])
+    result = fn(spark, args[1], **kwargs)
     result.show(50, truncate=False)
     if args[0] == "daily_billing_load" and result.where(F.col("state") != "SUCCEEDED").count():
         print("at least one load failed")
