@@ -315,14 +315,15 @@ def review_deviation(t: SourceTables, tolerance: float = 0.5, open_status: int =
     """Open reviews whose own prior average departs from their peer average.
 
     For every review row with both values, ``usage_ratio = prior_avg /
-    peer_avg`` (DECIMAL(20,6), NULL when the peer average is 0) and
+    peer_avg`` (DECIMAL(38,6), wide enough for any ratio of the two stored
+    types; NULL when the peer average is 0) and
     ``direction``: ``high`` above ``1 + tolerance``, ``low`` below
     ``1 - tolerance``, ``in_line`` otherwise, ``no_peer_usage`` when the peer
     average is 0. Field teams start from the ``high`` and ``low`` readings.
     """
     rows = (review_consumption_comparison(t, open_status, review_activity)
             .where(F.col("peer_avg").isNotNull() & F.col("prior_avg").isNotNull()))
-    ratio = F.try_divide(F.col("prior_avg"), F.col("peer_avg")).cast(T.DecimalType(20, 6))
+    ratio = F.try_divide(F.col("prior_avg"), F.col("peer_avg")).cast(T.DecimalType(38, 6))
     direction = (F.when(F.col("usage_ratio").isNull(), "no_peer_usage")
                  .when(F.col("usage_ratio") > F.lit(1 + tolerance), "high")
                  .when(F.col("usage_ratio") < F.lit(1 - tolerance), "low")

@@ -52,8 +52,8 @@ with_both AS (
     FROM comparison WHERE peer_avg IS NOT NULL AND prior_avg IS NOT NULL
 ),
 rated AS (
-    SELECT *, CASE WHEN peer_avg = 0 THEN NULL ELSE CAST(CAST(sign(p) * sign(q) * ((abs(p) * 2000000000 + abs(q)) // (2 * abs(q))) AS DECIMAL(20,0))
-                * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(20,6)) END AS usage_ratio FROM with_both
+    SELECT *, CASE WHEN peer_avg = 0 THEN NULL ELSE CAST(CAST(sign(p) * sign(q) * ((abs(p) * 2000000000 + abs(q)) // (2 * abs(q))) AS DECIMAL(38,0))
+                * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(38,6)) END AS usage_ratio FROM with_both
 )
 SELECT review_id, service_id, period_id, usage_type, peer_avg, prior_avg, usage_ratio,
        CASE WHEN usage_ratio IS NULL THEN 'no_peer_usage' WHEN usage_ratio > 1.5 THEN 'high'
