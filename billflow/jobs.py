@@ -24,14 +24,14 @@ from pyspark.sql import types as T
 
 from billflow.functions.timing import utc_instant
 from billflow.loads.framework import Framework
-from billflow.loads.registry import SOURCE_PREFIX, TARGETS, default_registry
+from billflow.loads.raw import snapshot_sources
+from billflow.loads.registry import TARGETS, default_registry
 from billflow.loads.runner import (job_loads, outcomes_frame, restart_job,
                                    run_job, run_load)
 from billflow.loads.warehouse import TableName
 from billflow.operators.conform import add_audit_columns, conform_schema
 from billflow.plans import billing, control as ctl, profiling, runlog
 from billflow.session import apply_required_conf, fresh_workspace, workspace_tag
-from billflow.sources.declared import SOURCE_SCHEMAS, with_audit
 from billflow.sources.jdbc import ParquetSource, RangeSplit
 from billflow.sources.staging import read_snapshot, snapshot_path, stage_snapshot
 from billflow.sources.tables import SourceTables
@@ -42,8 +42,6 @@ STALE_ATTEMPTS_NOW = "2025-12-31T23:59:59Z"
 # Default instant of the backlog report: the end of the extracts' last year.
 BACKLOG_NOW = "2025-12-31T23:59:59Z"
 RUN_BY = "billflow"
-# Job of the raw-copy loads of the source tables.
-SNAPSHOT_JOB = "source_snapshots"
 
 
 def _tables(spark: SparkSession, root: str) -> SourceTables:
@@ -399,30 +397,20 @@ def batch_restart(spark: SparkSession, root: str, job_name: str = ctl.BILLING_JO
 
 
 def source_snapshot_load(spark: SparkSession, root: str, run_id: str | None = None,
-                         now: dt.datetime | str | None = None,
-                         tables: tuple[str, ...] = tuple(SOURCE_SCHEMAS)) -> DataFrame:
-    """Raw copies of the source tables, each staged per run and replaced atomically.
+                         now: dt.datetime | str | None = None, buckets: int = 16) -> DataFrame:
+    """Raw copies of the ten source tables, each staged per run and replaced atomically.
 
-    The raw copies are ordinary loads of the ``source_snapshots`` job: their
-    control rows are upserted first (query key ``source:<table>``, target
-    ``<table>_raw``), then the job runs like any other.
+    The copies are loads of the ``source_snapshots`` job (see
+    ``billflow.loads.raw``); reviews and activities are bucketed alike so the
+    billing queries can join their copies without a shuffle.
     """
     instant = _now(now)
     fw = _framework(spark, root, "raw")
     fw.ensure_tables()
-    seeds = [ctl.SeedLoad(f"{name}_raw", f"{SOURCE_PREFIX}{name}", (i + 1) * 10,
-                          f"Raw copy of the {name} extract.", job_name=SNAPSHOT_JOB)
-             for i, name in enumerate(tables)]
-    fw.write_control(ctl.upsert_seeds(
-        fw.control(), ctl.seed_rows(spark, fw.catalog, fw.schema, seeds), instant))
-    for name in tables:
-        fw.warehouse.ensure_table(TableName(fw.catalog, fw.schema, f"{name}_raw"),
-                                  with_audit(SOURCE_SCHEMAS[name]),
-                                  f"Raw copy of the {name} extract.")
-    ctx = fw.context(_tables(spark, root), run_id or _run_id(instant), RUN_BY,
-                     clock=lambda: _now(now))
+    outcomes = snapshot_sources(fw, _tables(spark, root), run_id or _run_id(instant), instant,
+                                clock=lambda: _now(now), buckets=buckets, run_by=RUN_BY)
     results = [(o.target_table[:-len("_raw")], o.rows_read, o.rows_written, o.state)
-               for o in run_job(ctx, fw.control(), SNAPSHOT_JOB)]
+               for o in outcomes]
     return spark.createDataFrame(
         results, "table_name string, rows_read bigint, rows_written bigint, state string")
 

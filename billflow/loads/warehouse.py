@@ -82,17 +82,21 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.identifier(name).replace("`", ""))
 
     def ensure_table(self, name: TableName, schema: T.StructType, comment: str | None = None,
-                     required: Sequence[str] = ()) -> bool:
+                     required: Sequence[str] = (),
+                     buckets: tuple[int, Sequence[str]] | None = None) -> bool:
         """Create the table if absent (keeping an existing one); True if created.
 
-        The comment is best effort: a failure to set it only warns.
+        ``buckets = (n, columns)`` stores the rows hash-bucketed on ``columns``
+        into ``n`` files, so joins of two tables bucketed alike on those columns
+        need no shuffle. The comment is best effort: a failure to set it only
+        warns.
         """
         if not self.spark.conf.get(f"spark.sql.catalog.{name.catalog}", None):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self._database(name))}")
         if self.exists(name):
             return False
         # The folder is created by the first write; until then the table reads as empty.
-        self._create(name, schema, self._new_location(name, "init"), required)
+        self._create(name, schema, self._new_location(name, "init"), required, buckets)
         if comment:
             self.set_comment(name, comment)
         return True
@@ -105,12 +109,15 @@ class Warehouse:
         self._create(name, schema, location, required)
 
     def _create(self, name: TableName, schema: T.StructType, location: str,
-                required: Sequence[str]) -> None:
+                required: Sequence[str],
+                buckets: tuple[int, Sequence[str]] | None = None) -> None:
         columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema)
+        clustered = (f" CLUSTERED BY ({', '.join(_quote(c) for c in buckets[1])}) "
+                     f"INTO {int(buckets[0])} BUCKETS") if buckets else ""
         props = (f" TBLPROPERTIES ({_sql_text(REQUIRED_PROPERTY)} = "
                  f"{_sql_text(','.join(required))})") if required else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.identifier(name)} ({columns}) "
-                       f"USING parquet LOCATION {_sql_text(location)}{props}")
+                       f"USING parquet{clustered} LOCATION {_sql_text(location)}{props}")
 
     def set_comment(self, name: TableName, comment: str) -> bool:
         try:
@@ -133,20 +140,40 @@ class Warehouse:
         value = props.get(REQUIRED_PROPERTY, "")
         return [c for c in value.split(",") if c]
 
+    def bucket_spec(self, name: TableName) -> tuple[int, list[str]] | None:
+        """(number of buckets, bucket columns) of a bucketed table, else None."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(name)}").collect()
+        info = {r["col_name"]: r["data_type"] for r in rows}
+        if "Num Buckets" not in info:
+            return None
+        columns = [c.strip().strip("`") for c in info["Bucket Columns"].strip("[]").split(",")]
+        return int(info["Num Buckets"]), columns
+
     def replace(self, name: TableName, df: DataFrame, tag: str = "v") -> int:
         """Replace every row of the table with ``df``; return the rows written.
 
         ``df`` is conformed to the table's schema (names, order, types) and its
         required columns are checked for NULL inside the write. The table is
-        switched to the new folder only after the write committed.
+        switched to the new folder only after the write committed. A bucketed
+        table is written through a temporary table definition with the same
+        bucket layout, so the new files keep it.
         """
         target = self.schema(name)
         ready = enforce_not_null(conform_schema(df, target), self.required_columns(name),
                                  name.full)
         location = self._new_location(name, tag)
         written = Observation("written")
-        (ready.observe(written, F.count(F.lit(1)).alias("rows"))
-         .write.mode("errorifexists").parquet(location))
+        observed = ready.observe(written, F.count(F.lit(1)).alias("rows"))
+        buckets = self.bucket_spec(name)
+        if buckets is None:
+            observed.write.mode("errorifexists").parquet(location)
+        else:
+            stage = TableName(name.catalog, name.schema,
+                              f"{name.table}__write_{location.rsplit('-', 1)[-1]}")
+            (observed.write.format("parquet").bucketBy(buckets[0], *buckets[1])
+             .option("path", location).saveAsTable(self.identifier(stage)))
+            # The definition only served the write; its files stay as the table's data.
+            self.spark.sql(f"DROP TABLE {self.identifier(stage)}")
         self.spark.sql(f"ALTER TABLE {self.identifier(name)} SET LOCATION {_sql_text(location)}")
         self.spark.catalog.refreshTable(self.identifier(name).replace("`", ""))
         return int(written.get["rows"])
