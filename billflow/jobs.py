@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from billflow.functions.timing import utc_instant
 from billflow.loads.framework import Framework
-from billflow.loads.raw import snapshot_sources
+from billflow.loads.raw import raw_tables, snapshot_sources
 from billflow.loads.registry import TARGETS, default_registry
 from billflow.loads.runner import (job_loads, outcomes_frame, restart_job,
                                    run_job, run_load)
@@ -363,17 +363,24 @@ def target_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def daily_billing_load(spark: SparkSession, root: str, job_name: str = ctl.BILLING_JOB,
                        run_id: str | None = None, run_by: str = RUN_BY,
-                       now: dt.datetime | str | None = None) -> DataFrame:
+                       now: dt.datetime | str | None = None, from_raw: bool = False) -> DataFrame:
     """Refresh every active load of the job; per-load outcomes.
 
-    The command-line run fails after the batch when any load failed.
+    With ``from_raw`` the sources are first copied into the raw tables (the
+    snapshot job) and the billing loads read those copies, whose reviews and
+    activities join without a shuffle. The command-line run fails after the
+    batch when any load failed.
     """
     instant = _now(now)
+    run = run_id or _run_id(instant)
     fw = _framework(spark, root, "daily")
     fw.setup(instant)
     fw.ensure_targets_for(job_loads(fw.control(), job_name))
-    ctx = fw.context(_tables(spark, root), run_id or _run_id(instant), run_by,
-                     clock=lambda: _now(now))
+    sources = _tables(spark, root)
+    if from_raw:
+        snapshot_sources(fw, sources, run, instant, clock=lambda: _now(now), run_by=run_by)
+        sources = raw_tables(fw)
+    ctx = fw.context(sources, run, run_by, clock=lambda: _now(now))
     return outcomes_frame(spark, run_job(ctx, fw.control(), job_name))
 
 
@@ -478,7 +485,12 @@ def _job_kwargs(fn: Callable, options: list[str]) -> dict:
             raise SystemExit(f"{fn.__name__} has no parameter {name!r}; "
                              f"it takes {[p for p in params if p not in ('spark', 'root')]}")
         default = params[name].default
-        kwargs[name] = type(default)(value) if isinstance(default, (int, float)) else value
+        if isinstance(default, bool):
+            kwargs[name] = value.lower() in ("1", "true", "yes")
+        elif isinstance(default, (int, float)):
+            kwargs[name] = type(default)(value)
+        else:
+            kwargs[name] = value
     return kwargs
 
 
