@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 from billflow.loads.framework import Framework
@@ -32,11 +33,22 @@ def test_raw_copies_feed_the_billing_queries_with_co_located_reviews(spark, data
     assert Counter(map(tuple, billing.peer_average(raw).collect())) == \
         Counter(map(tuple, billing.peer_average(sources).collect()))
 
+    assert Counter(map(tuple, billing.prior_period_average(raw).collect())) == \
+        Counter(map(tuple, billing.prior_period_average(sources).collect()))
+
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(billing.open_review_facts(raw))
+        facts_plan = _plan(billing.open_review_facts(raw))
+        prior_plan = _plan(billing.prior_period_average(raw))
+        parquet_plan = _plan(billing.prior_period_average(sources))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert plan.count("Bucketed: true") >= 2
-    assert "Exchange hashpartitioning(order_activity_id" not in plan
+    assert facts_plan.count("Bucketed: true") >= 2
+    assert "Exchange hashpartitioning(order_activity_id" not in facts_plan
+    # The history copy is read in its buckets; only the review side is shuffled to match,
+    # where plain Parquet input shuffles both sides of the history lookup.
+    history_key = re.compile(r"Exchange hashpartitioning\(service_id#\d+L?, usage_type#\d+, "
+                             r"previous_period_id#")
+    assert len(history_key.findall(parquet_plan)) == 2
+    assert len(history_key.findall(prior_plan)) == 1
