@@ -7,7 +7,7 @@ import re
 from collections import Counter
 
 from billflow.loads.framework import Framework
-from billflow.loads.raw import raw_tables, snapshot_sources
+from billflow.loads.raw import raw_name, raw_tables, snapshot_sources
 from billflow.plans import billing
 from billflow.session import fresh_workspace, workspace_tag
 from billflow.sources.tables import SourceTables
@@ -52,3 +52,22 @@ def test_raw_copies_feed_the_billing_queries_with_co_located_reviews(spark, data
                              r"previous_period_id#")
     assert len(history_key.findall(parquet_plan)) == 2
     assert len(history_key.findall(prior_plan)) == 1
+
+
+def test_parallel_snapshot_logs_every_copy_once(spark, data_dir):
+    root = str(data_dir / "odd")
+    workspace = fresh_workspace(spark, "test-raw-parallel")
+    fw = Framework(spark, workspace, "c", "s", workspace_tag(workspace))
+    fw.ensure_tables()
+    sources = SourceTables.parquet(spark, root)
+    outcomes = snapshot_sources(fw, sources, "run-p", NOW, clock=lambda: NOW, parallelism=5)
+    assert [o.target_table for o in outcomes] == [f"{t}_raw" for t in (
+        "work_orders", "order_activities", "reviews", "services", "products", "addresses",
+        "usage_periods", "billing_periods", "peer_totals", "usage_history")]
+    assert all(o.state == "SUCCEEDED" for o in outcomes)
+    log = fw.runlog.attempts().collect()
+    assert len(log) == 10 and len({r.log_id for r in log}) == 10
+    assert {r.state for r in log} == {"SUCCEEDED"}
+    for o in outcomes:
+        copy = fw.warehouse.read(raw_name(fw, o.target_table[:-4]))
+        assert copy.count() == sources[o.target_table[:-4]].count() == o.rows_written
