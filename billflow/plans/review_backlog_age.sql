@@ -17,5 +17,5 @@ aged AS (
 SELECT location_id, category,
        CASE WHEN age < 0 THEN 'not_yet_created' WHEN age <= 7 THEN '0-7d'
             WHEN age <= 30 THEN '8-30d' WHEN age <= 90 THEN '31-90d' ELSE '91d+' END AS age_bucket,
-       count(*) AS reviews, min(created_at) AS oldest_created_at
+       count(*) AS reviews, min(created_at) AT TIME ZONE 'UTC' AS oldest_created_at
 FROM aged GROUP BY ALL
