@@ -202,3 +202,17 @@ def test_add_column_is_idempotent_and_reseed_changes_only_modified_at(spark):
         assert row["modified_at"] == later.replace(tzinfo=None)
         before.pop("modified_at"), row.pop("modified_at")
         assert row == before
+
+
+def test_bucketed_table_keeps_its_layout_when_emptied(spark):
+    root = fresh_workspace(spark, "test-bucketed")
+    wh = Warehouse(spark, root, workspace_tag(root))
+    name = TableName("c", "s", "bucketed")
+    wh.ensure_table(name, PEER_AVERAGE_TARGET, "t", buckets=(4, ["service_id", "period_id"]))
+    assert wh.bucket_spec(name) == (4, ["service_id", "period_id"])
+    rows = _peer_rows(spark, [(Decimal("1"), i, i % 3, 1) for i in range(20)]).withColumns(
+        {"_ingestion_timestamp": F.current_timestamp(), "_run_id": F.lit("r")})
+    assert wh.replace(name, rows) == 20
+    assert wh.bucket_spec(name) == (4, ["service_id", "period_id"])
+    assert wh.replace(name, rows.limit(0)) == 0
+    assert wh.read(name).count() == 0 and wh.bucket_spec(name) == (4, ["service_id", "period_id"])
