@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import datetime as dt
 import re
 from collections import Counter
@@ -16,7 +19,11 @@ NOW = dt.datetime(2025, 6, 30, 12, tzinfo=dt.timezone.utc)
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_raw_copies_feed_the_billing_queries_with_co_located_reviews(spark, data_dir):
