@@ -498,7 +498,9 @@ def main(argv: list[str] | None = None) -> int:
     """Run one job over an extract folder and print its result.
 
     ``python -m billflow.jobs <job> <root> [--<parameter> <value> ...]``, for
-    instance ``--run_id 20250630_0400 --now 2025-06-30T04:00:00Z``.
+    instance ``--run_id 20250630_0400 --now 2025-06-30T04:00:00Z``. The exit
+    code is 1 when a load of a batch failed or a check did not pass, so a
+    scheduler can stop the run there.
     """
     from billflow.session import build_session
     args = argv if argv is not None else sys.argv[1:]
@@ -511,9 +513,14 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     result = fn(spark, args[1], **kwargs)
     result.show(50, truncate=False)
-    if args[0] == "daily_billing_load" and result.where(F.col("state") != "SUCCEEDED").count():
+    if args[0] in ("daily_billing_load", "batch_restart") and \
+            result.where(F.col("state") != "SUCCEEDED").count():
         print("at least one load failed")
         return 1
+    if args[0] in ("post_load_validation", "setup_check", "recent_failures") and \
+            result.where(~F.col("passed")).count():
+        print("at least one check failed")
+        return 1
     return 0
 
 
