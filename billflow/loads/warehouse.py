@@ -91,8 +91,7 @@ class Warehouse:
         need no shuffle. The comment is best effort: a failure to set it only
         warns.
         """
-        if not self.spark.conf.get(f"spark.sql.catalog.{name.catalog}", None):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self._database(name))}")
+        self._ensure_database(name)
         if self.exists(name):
             return False
         # The folder is created by the first write; until then the table reads as empty.
@@ -104,10 +103,17 @@ class Warehouse:
     def attach(self, name: TableName, schema: T.StructType, location: str,
                required: Sequence[str] = ()) -> None:
         """Register existing Parquet data at ``location`` as the table (read as is)."""
-        if not self.spark.conf.get(f"spark.sql.catalog.{name.catalog}", None):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self._database(name))}")
+        self._ensure_database(name)
         self._create(name, schema, location, required)
 
+    def _ensure_database(self, name: TableName) -> None:
+        """Create the session-catalog database of ``name`` under the root, if needed."""
+        if self.spark.conf.get(f"spark.sql.catalog.{name.catalog}", None):
+            return
+        database = self._database(name)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} "
+                       f"LOCATION {_sql_text(f'{self.root}/databases/{database}')}")
+
     def _create(self, name: TableName, schema: T.StructType, location: str,
                 required: Sequence[str],
                 buckets: tuple[int, Sequence[str]] | None = None) -> None:
