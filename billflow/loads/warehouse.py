@@ -88,17 +88,17 @@ class Warehouse:
 
         ``buckets = (n, columns)`` stores the rows hash-bucketed on ``columns``
         into ``n`` files, so joins of two tables bucketed alike on those columns
-        need no shuffle. The comment is best effort: a failure to set it only
-        warns.
+        need no shuffle. The comment is set on existing tables too, best effort:
+        a failure to set it only warns.
         """
         self._ensure_database(name)
-        if self.exists(name):
-            return False
-        # The folder is created by the first write; until then the table reads as empty.
-        self._create(name, schema, self._new_location(name, "init"), required, buckets)
+        created = not self.exists(name)
+        if created:
+            # The folder is created by the first write; until then the table reads as empty.
+            self._create(name, schema, self._new_location(name, "init"), required, buckets)
         if comment:
             self.set_comment(name, comment)
-        return True
+        return created
 
     def attach(self, name: TableName, schema: T.StructType, location: str,
                required: Sequence[str] = ()) -> None:

@@ -216,3 +216,12 @@ def test_bucketed_table_keeps_its_layout_when_emptied(spark):
     assert wh.bucket_spec(name) == (4, ["service_id", "period_id"])
     assert wh.replace(name, rows.limit(0)) == 0
     assert wh.read(name).count() == 0 and wh.bucket_spec(name) == (4, ["service_id", "period_id"])
+
+
+def test_setup_comments_tables(spark):
+    fw = _new_framework(spark, "test-comment")
+    fw.setup(NOW)
+    ident = fw.warehouse.identifier(fw.control_name)
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect()
+    comments = [r.data_type for r in rows if r.col_name == "Comment"]
+    assert comments and "Load configuration" in comments[0]
