@@ -1 +1,8 @@
-"""Warehouse tables, the run log, and the load runner."""
+"""Warehouse tables, the run log, the load runner and the framework around them."""
+
+from billflow.loads.framework import Framework
+from billflow.loads.runner import raise_for_failures, restart_job, run_job, run_load
+from billflow.loads.warehouse import TableName, Warehouse
+
+__all__ = ["Framework", "TableName", "Warehouse", "run_job", "run_load", "restart_job",
+           "raise_for_failures"]
