@@ -21,11 +21,11 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from billflow.operators.conform import conform_schema, enforce_not_null
+from billflow.operators.conform import apply_defaults, conform_schema, enforce_not_null
 
 REQUIRED_PROPERTY = "billflow.required_columns"
 
@@ -184,9 +184,15 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.identifier(name).replace("`", ""))
         return int(written.get["rows"])
 
-    def append(self, name: TableName, df: DataFrame) -> None:
-        """Append rows; columns absent from ``df`` are written as NULL."""
+    def append(self, name: TableName, df: DataFrame,
+               defaults: dict[str, Column] | None = None) -> None:
+        """Append rows matched to the table's columns by name.
+
+        Columns absent from ``df`` take their entry in ``defaults`` (for
+        instance a creation time) or are written as NULL.
+        """
         target = self.schema(name)
+        df = apply_defaults(df, defaults or {})
         ready = df.select(*[
             (F.col(f.name).cast(f.dataType) if f.name in df.columns
              else F.lit(None).cast(f.dataType)).alias(f.name) for f in target])

@@ -225,3 +225,14 @@ def test_setup_comments_tables(spark):
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect()
     comments = [r.data_type for r in rows if r.col_name == "Comment"]
     assert comments and "Load configuration" in comments[0]
+
+
+def test_append_fills_defaults_then_nulls(spark):
+    root = fresh_workspace(spark, "test-append")
+    wh = Warehouse(spark, root, workspace_tag(root))
+    name = TableName("c", "s", "appended")
+    wh.ensure_table(name, PEER_AVERAGE_TARGET)
+    wh.append(name, spark.createDataFrame([(7, 2)], "service_id bigint, period_id bigint"),
+              defaults={"_run_id": F.lit("r-default")})
+    row = wh.read(name).first()
+    assert (row.service_id, row.period_id, row._run_id, row.peer_avg) == (7, 2, "r-default", None)
