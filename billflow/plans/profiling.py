@@ -41,16 +41,6 @@ SOURCE_REFERENCES = [
 ]
 
 
-_KEY_WIDTH = max(len(keys) for keys in SOURCE_KEYS.values())
-
-
-def _key_columns(keys: Sequence[str]):
-    """Key columns as fixed-width BIGINT columns k0..kN (all keys are integers)."""
-    cols = [F.col(k).cast("bigint") for k in keys]
-    cols += [F.lit(None).cast("bigint")] * (_KEY_WIDTH - len(keys))
-    return [c.alias(f"k{i}") for i, c in enumerate(cols)]
-
-
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
@@ -58,33 +48,29 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def key_profiles(t: SourceTables, tables: dict[str, list[str]] = SOURCE_KEYS) -> DataFrame:
-    """rows, null_key_rows and repeated_key_rows of every table, in one aggregation.
+def key_profile(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """rows, null_key_rows and repeated_key_rows of one table, as report rows.
 
-    All tables' keys are unioned as (table index, k0..kN) rows of plain
-    integers and counted per key in one shuffle with map-side partial counts,
-    then summed per table.
+    One aggregation per key with map-side partial counts, then a sum: each
+    table shuffles only its own key columns, so single-column keys stay
+    compact, and the tables' aggregations run side by side in one job.
     """
-    spark = t.spark
-    names = list(tables)
-    key_cols = [f"k{i}" for i in range(_KEY_WIDTH)]
-    keyed = _union([
-        t[name].select(F.lit(i).alias("t"), *_key_columns(keys),
-                       F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
-                       .alias("_null"))
-        for i, (name, keys) in enumerate(tables.items())])
-    per_key = keyed.groupBy("t", *key_cols, "_null").agg(F.count(F.lit(1)).alias("n"))
-    stats = per_key.groupBy("t").agg(
+    any_null = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("_null", any_null)
+    stats = groups.agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("_null"), F.col("n"))).alias("null_key_rows"),
         F.sum(F.when(~F.col("_null") & (F.col("n") > 1), F.col("n"))).alias("repeated_key_rows"))
-    listed = spark.createDataFrame(list(enumerate(names)), "t int, table_name string")
     checks = ["rows", "null_key_rows", "repeated_key_rows"]
-    return (listed.join(stats, "t", "left")
-            .select("table_name", F.inline(F.array(*[
-                F.struct(F.lit(c).alias("check_name"),
-                         F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("observed"))
-                for c in checks]))))
+    return stats.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("check_name"),
+                 F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("observed"))
+        for c in checks])))
+
+
+def key_profiles(t: SourceTables, tables: dict[str, list[str]] = SOURCE_KEYS) -> DataFrame:
+    """Key profiles of every table in one DataFrame."""
+    return _union([key_profile(t[name], name, keys) for name, keys in tables.items()])
 
 
 def orphan_counts(t: SourceTables, references=SOURCE_REFERENCES) -> DataFrame:
