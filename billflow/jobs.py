@@ -8,7 +8,8 @@ table and the run log found under ``root`` are attached read-only, and every
 write goes to new folders in the workspace. Each function returns a DataFrame.
 
 Run one from the command line with
-``python -m billflow.jobs <job> <root>``; it prints the result.
+``python -m billflow.jobs <job> <root> [--<parameter> <value> ...]``; it prints
+the result and exits with 1 when a load failed or a check did not pass.
 """
 
 from __future__ import annotations
