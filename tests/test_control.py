@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import Phase, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from billflow.operators.merge import DuplicateKeyError
@@ -97,3 +98,39 @@ def test_control_columns_lists_types(spark):
                                .withColumn("job_name", F.lit(None).cast("string"))).collect()
     assert cols[-1].column_name == "job_name" and cols[-1].data_type == "string"
     assert cols[0].data_type == "bigint"
+
+
+@settings(max_examples=4, deadline=None,
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d", "e"]), st.sampled_from(["s1", "s2"]),
+                          st.booleans(), st.one_of(st.none(), st.integers(0, 50))),
+                max_size=8, unique_by=lambda r: (r[0], r[1])),
+       st.lists(st.sampled_from(["a", "b", "c", "x", "y"]), min_size=1, max_size=4, unique=True))
+def test_merges_on_random_control_tables(spark, existing, seed_tables):
+    rows = [(i + 1, "c", schema, table, "QUERY_FULL_OVERWRITE", f"{table}_q", "review_averages",
+             active, run_order, None, None, None, T0, T0, None)
+            for i, (table, schema, active, run_order) in enumerate(existing)]
+    control = _control(spark, rows)
+    seeds = [ctl.SeedLoad(t, f"{t}_seed_q", 10, "seed") for t in seed_tables]
+    seed_df = ctl.seed_rows(spark, "c", "s1", seeds)
+    keys = {(r[1], r[2], r[3]) for r in rows}
+    new_keys = {("c", "s1", t) for t in seed_tables} - keys
+
+    once = ctl.insert_missing_seeds(control, seed_df, NOW)
+    twice = ctl.insert_missing_seeds(once, seed_df, NOW)
+    once_rows = sorted(map(tuple, once.collect()))
+    assert once_rows == sorted(map(tuple, twice.collect()))
+    assert len(once_rows) == len(rows) + len(new_keys)
+    assert set(map(tuple, control.collect())) <= set(once_rows)
+    assert len({r[0] for r in once_rows}) == len(once_rows)
+
+    upserted = {(r.target_catalog, r.target_schema, r.target_table): r
+                for r in ctl.upsert_seeds(control, seed_df, NOW).collect()}
+    assert len(upserted) == len(rows) + len(new_keys)
+    for r in control.collect():
+        got = upserted[(r.target_catalog, r.target_schema, r.target_table)]
+        if r.target_schema == "s1" and r.target_table in seed_tables:
+            assert (got.query_key, got.load_id, got.active, got.created_at) == \
+                (f"{r.target_table}_seed_q", r.load_id, True, r.created_at)
+        else:
+            assert tuple(got) == tuple(r)
