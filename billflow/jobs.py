@@ -25,10 +25,9 @@ from pyspark.sql import types as T
 
 from billflow.functions.timing import utc_instant
 from billflow.loads.framework import Framework
-from billflow.loads.raw import raw_tables, snapshot_sources
+from billflow.loads.raw import snapshot_sources
 from billflow.loads.registry import TARGETS, default_registry
-from billflow.loads.runner import (job_loads, outcomes_frame, restart_job,
-                                   run_job, run_load)
+from billflow.loads.runner import job_loads, outcomes_frame, restart_job, run_load
 from billflow.loads.warehouse import TableName
 from billflow.operators.conform import add_audit_columns, conform_schema
 from billflow.plans import billing, control as ctl, profiling, runlog
@@ -373,16 +372,10 @@ def daily_billing_load(spark: SparkSession, root: str, job_name: str = ctl.BILLI
     batch when any load failed.
     """
     instant = _now(now)
-    run = run_id or _run_id(instant)
     fw = _framework(spark, root, "daily")
-    fw.setup(instant)
-    fw.ensure_targets_for(job_loads(fw.control(), job_name))
-    sources = _tables(spark, root)
-    if from_raw:
-        snapshot_sources(fw, sources, run, instant, clock=lambda: _now(now), run_by=run_by)
-        sources = raw_tables(fw)
-    ctx = fw.context(sources, run, run_by, clock=lambda: _now(now))
-    return outcomes_frame(spark, run_job(ctx, fw.control(), job_name))
+    outcomes = fw.run_daily(_tables(spark, root), run_id or _run_id(instant), instant,
+                            job_name, run_by, clock=lambda: _now(now), from_raw=from_raw)
+    return outcomes_frame(spark, outcomes)
 
 
 def batch_restart(spark: SparkSession, root: str, job_name: str = ctl.BILLING_JOB,

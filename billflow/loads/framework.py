@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from billflow.loads.registry import TARGETS
 from billflow.loads.runlog import RunLog
-from billflow.loads.runner import Clock, LoadContext, utc_now
+from billflow.loads.runner import Clock, LoadContext, LoadOutcome, job_loads, run_job, utc_now
 from billflow.loads.warehouse import TableName, Warehouse
 from billflow.operators.quality import log_checks, target_checks
 from billflow.plans import control as ctl
@@ -154,6 +154,28 @@ class Framework:
                            staging_root=self.staging_root, run_id=run_id, run_by=run_by,
                            clock=clock)
 
+    def run_daily(self, sources: SourceTables, run_id: str, now: dt.datetime,
+                  job_name: str = ctl.BILLING_JOB, run_by: str | None = None,
+                  clock: Clock | None = None, from_raw: bool = False) -> list[LoadOutcome]:
+        """The daily job: set up, create missing targets, run the job's loads.
+
+        With ``from_raw`` the sources are first copied into the bucketed raw
+        tables and the loads read those copies. Returns the per-load outcomes in
+        execution order; ``billflow.loads.runner.raise_for_failures`` turns a
+        failed load into a failed job once every load has run.
+        """
+        # The raw copies are built on this class, so they are imported here.
+        from billflow.loads.raw import raw_tables, snapshot_sources
+
+        clock = clock or (lambda: now)
+        self.setup(now, job_name)
+        self.ensure_targets_for(job_loads(self.control(), job_name))
+        if from_raw:
+            snapshot_sources(self, sources, run_id, now, clock=clock, run_by=run_by)
+            sources = raw_tables(self)
+        return run_job(self.context(sources, run_id, run_by, clock=clock), self.control(),
+                       job_name)
+
     # validation
     def validate(self, now: dt.datetime | str) -> DataFrame:
         """Post-load checks on both targets and the run log, every check reported."""
