@@ -45,3 +45,20 @@ def test_two_daily_runs(spark, data_dir):
     report = {(r.table_name, r.check_name): r.passed for r in fw.validate(DAY2).collect()}
     assert all(report.values()), report
     assert fw.runlog.attempts().where(F.col("state") == "FAILED").count() == 0
+
+
+def test_run_daily_from_raw_copies_matches_extracts(spark, data_dir):
+    from collections import Counter
+
+    sources = SourceTables.parquet(spark, str(data_dir / "odd"))
+    results = []
+    for from_raw in (False, True):
+        workspace = fresh_workspace(spark, "test-daily")
+        fw = Framework(spark, workspace, "billing_prod", "invoicing", workspace_tag(workspace))
+        outcomes = fw.run_daily(sources, "run-d", DAY1, from_raw=from_raw)
+        target = fw.warehouse.read(fw.target("prior_period_average_q")).drop(
+            "_ingestion_timestamp")
+        results.append(([(o.target, o.state, o.rows_written) for o in outcomes],
+                        Counter(map(tuple, target.collect()))))
+    assert results[0] == results[1]
+    assert [state for _, state, _ in results[0][0]] == ["SUCCEEDED", "SUCCEEDED"]
