@@ -236,3 +236,29 @@ def test_append_fills_defaults_then_nulls(spark):
               defaults={"_run_id": F.lit("r-default")})
     row = wh.read(name).first()
     assert (row.service_id, row.period_id, row._run_id, row.peer_avg) == (7, 2, "r-default", None)
+
+
+def test_second_load_of_a_query_reuses_the_run_snapshot(spark):
+    fw = _framework(spark, "test-reuse")
+    calls = []
+
+    def counted(t):
+        calls.append(1)
+        return _peer_rows(spark, [(Decimal("1.5"), 1, 2, 1), (Decimal("2.5"), 3, 4, 1)])
+
+    seeds = [SeedLoad("peer_average", "shared_q", 10, "prod"),
+             SeedLoad("peer_average_copy", "shared_q", 20, "copy")]
+    from billflow.plans import control as ctl
+    fw.write_control(ctl.upsert_seeds(fw.control(), seed_rows(spark, "c", "s", seeds), NOW))
+    fw.warehouse.ensure_table(TableName("c", "s", "peer_average_copy"), PEER_AVERAGE_TARGET)
+    ctx = fw.context(SourceTables(spark), "run-reuse", "tester", clock=lambda: NOW)
+    ctx.queries = {"shared_q": counted}
+    outcomes = run_job(ctx, fw.control(), "review_averages")
+    assert [(o.state, o.rows_written) for o in outcomes] == [("SUCCEEDED", 2), ("SUCCEEDED", 2)]
+    assert len(calls) == 1
+    assert outcomes[0].staged_path != outcomes[1].staged_path
+    first = sorted(map(tuple, fw.warehouse.read(TableName("c", "s", "peer_average"))
+                       .drop("_ingestion_timestamp").collect()))
+    second = sorted(map(tuple, fw.warehouse.read(TableName("c", "s", "peer_average_copy"))
+                        .drop("_ingestion_timestamp").collect()))
+    assert first == second
