@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billflow.llm.storage import ascii_lower, saved
+from billflow.llm.storage import ascii_lower, likely_matches, saved
 
 #: Runs of letters, digits and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -39,10 +39,15 @@ def passages(items: DataFrame, length: int, id_col: str = "item_id", text_col: s
 
 
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where the given terms stand: document, body fingerprint, position (from 0) and term."""
+    """Where the given terms stand: document, body fingerprint, position (from 0) and term.
+
+    Terms are known by their hashes, which are quicker to look up; the words themselves
+    are compared where a passage may stand.
+    """
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    return (docs.select("doc_id", "body", F.posexplode("words").alias("position", "term")).join(terms, "term"))
+    return (docs.select("doc_id", "body", F.posexplode("words").alias("position", "word"))
+            .select("doc_id", "body", "position", F.xxhash64("word").alias("term")).join(terms, "term"))
 
 
 def find_passages(docs: DataFrame, items: DataFrame, length: int = 10, slop: int = 0, min_share: float = 0.8,
@@ -55,14 +60,22 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 10, slop: int
     place and ``min_share`` of the passage's distinct words stand around them; these have
     ``exact`` false. Repeated rows give their matches once; empty and null texts give none.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("body"),
-                        words_in(F.col(text_col)).alias("words"))
+    return _places_of(_split(docs, id_col, text_col), items, length, slop, min_share)
+
+
+def _split(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents as words, written once because several steps read them."""
+    words = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("body"), words_in(F.col(text_col)).alias("words"))
+    return saved(words.withColumn("n_words", F.size("words").cast("long")), "words")
+
+
+def _places_of(texts: DataFrame, items: DataFrame, length: int, slop: int, min_share: float) -> DataFrame:
     sought = saved(passages(items, length), "passages")
     # How often each term of the passages stands anywhere in the documents.
-    terms = sought.select(F.explode("passage").alias("term")).distinct()
+    terms = sought.select(F.explode("passage").alias("word")).select(F.xxhash64("word").alias("term")).distinct()
     frequency = postings(texts, terms).groupBy("term").agg(F.count("*").alias("frequency"))
-    by_rarity = (sought.select("passage_id", F.posexplode("passage").alias("offset", "term"))
-                 .join(frequency, "term").groupBy("passage_id")
+    by_rarity = (sought.select("passage_id", F.posexplode("passage").alias("offset", "word"))
+                 .withColumn("term", F.xxhash64("word")).join(frequency, "term").groupBy("passage_id")
                  .agg(F.array_sort(F.collect_list(F.struct("frequency", "offset", "term"))).alias("terms")))
     plan = saved(sought.join(by_rarity, "passage_id")
                  .where((F.size("terms") == F.size("passage")) | F.lit(slop > 0))
@@ -94,7 +107,7 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 10, slop: int
     around = F.slice("words", F.greatest(F.col("place.start") - slop, F.lit(0)) + 1,
                      F.size("place.passage") + 2 * slop)
     distinct_words = F.size(F.array_distinct("place.passage"))
-    found = (texts.withColumnRenamed("doc_id", "text_id").join(places, "body")
+    found = (likely_matches(texts, places, "body").withColumnRenamed("doc_id", "text_id").join(places, "body")
              .where(F.col("text_id").eqNullSafe(F.col("doc_id")))
              .select("doc_id", "body", "words", F.explode("places").alias("place"))
              .withColumn("exact", (F.col("place.start") >= 0) & (F.slice(
@@ -112,15 +125,15 @@ def contamination_report(docs: DataFrame, items: DataFrame, length: int = 10, id
 
     Returns one row per input row. Texts without words have no hits.
     """
-    found = find_passages(docs, items, length, id_col=id_col, text_col=text_col)
+    texts = _split(docs, id_col, text_col)
+    found = _places_of(texts, items, length, slop=0, min_share=1.0)
     hits = (found.groupBy("doc_id", "body").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list(
             F.sequence(F.col("start"), F.col("start") + F.col("length") - 1))))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(
             F.transform("item_ids", lambda i: i.cast("string")))))).alias("item_ids"))
         .withColumnRenamed("doc_id", "hit_id"))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("body"),
-                       F.size(words_in(F.col(text_col))).cast("long").alias("n_words"))
+    rows = texts.select("doc_id", "body", "n_words")
     hits = saved(hits.withColumnRenamed("body", "hit_body"), "hits")
     same = (F.col("body") == F.col("hit_body")) & F.col("doc_id").eqNullSafe(F.col("hit_id"))
     return rows.join(hits, same, "left").select(

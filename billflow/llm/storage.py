@@ -30,3 +30,13 @@ def without_documents(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id
     fingerprint of their text. Columns of ``docs`` may have any names."""
     dropped = saved(dropped.select(F.col("doc_id").alias("_id"), F.col("body").alias("_body")).distinct(), "dropped")
     return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_id"]) & (F.xxhash64(docs[text_col]) == dropped["_body"]), "left_anti")
+
+
+def likely_matches(frame: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows of ``frame`` whose ``column`` may occur in ``wanted``, before an exact join.
+
+    Values are compared by a 20-bit slot of their hash, so at most 2^20 slots are sent to
+    the tasks however many values are wanted. The more slots are taken, the more rows pass.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64(column), 44).alias("_slot")
+    return frame.withColumn("_slot", slot).join(F.broadcast(wanted.select(slot).distinct()), "_slot", "left_semi").drop("_slot")
