@@ -22,11 +22,19 @@ REQUIRED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "billflow", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the library expects."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    """Create (or reuse) a session with the settings the library expects.
+
+    Where the jobs run and how wide they shuffle is left to the launch settings unless
+    ``master`` or ``shuffle_partitions`` is given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
@@ -43,13 +51,20 @@ def apply_required_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process."""
+    master = spark.conf.get("spark.master", "")
+    return master.startswith("local") and not master.startswith("local-cluster")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and job state.
 
     This is the folder the cluster names in ``spark.checkpoint.dir``. When a
     session has none (a local session in a test or on a laptop), a fresh local
     folder is created and registered as the checkpoint directory, so later
-    checkpoints and workspaces land in the same place.
+    checkpoints and workspaces land in the same place. On a cluster a missing setting
+    raises, as executors could not read what the others wrote.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -59,10 +74,14 @@ def shared_dir(spark: SparkSession) -> str:
         context = None
     if not current and context is not None:
         current = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not current and not _is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         if not current:
             context.setCheckpointDir(tempfile.mkdtemp(prefix="billflow-"))
             current = context.getCheckpointDir()
     if not current:
+        if not _is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="billflow-")
     return current.rstrip("/")
 
@@ -74,7 +93,7 @@ def fresh_workspace(spark: SparkSession, label: str) -> str:
     naming the workspace's catalog databases.
     """
     path = f"{shared_dir(spark)}/workspaces/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
+    if path.startswith("file:") or "://" not in path and _is_local(spark):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
 
