@@ -27,7 +27,8 @@ from billflow.functions.timing import utc_instant
 from billflow.loads.framework import Framework
 from billflow.loads.raw import snapshot_sources
 from billflow.loads.registry import TARGETS, default_registry
-from billflow.loads.runner import job_loads, outcomes_frame, restart_job, run_load
+from billflow.loads.runner import (job_loads, outcomes_frame, raise_for_failures, restart_job,
+                                    run_load)
 from billflow.loads.warehouse import TableName
 from billflow.operators.conform import add_audit_columns, conform_schema
 from billflow.plans import billing, control as ctl, profiling, runlog
@@ -315,7 +316,10 @@ def control_reseed(spark: SparkSession, root: str, now: dt.datetime | str | None
 def _load_target(spark: SparkSession, root: str, query_key: str, label: str,
                  now: dt.datetime | str | None = None, run_id: str | None = None,
                  queries: dict | None = None) -> tuple[Framework, DataFrame]:
-    """Set up a workspace, run the load of ``query_key`` for the default target."""
+    """Set up a workspace, run the load of ``query_key`` for the default target.
+
+    A failed load raises ``LoadBatchFailed``.
+    """
     instant = _now(now)
     fw = _framework(spark, root, label)
     fw.setup(instant)
@@ -331,7 +335,7 @@ def _load_target(spark: SparkSession, root: str, query_key: str, label: str,
                      clock=lambda: instant)
     if queries is not None:
         ctx.queries = queries
-    run_load(ctx, row)
+    raise_for_failures([run_load(ctx, row)])
     return fw, fw.warehouse.read(target)
 
 
@@ -398,7 +402,7 @@ def batch_restart(spark: SparkSession, root: str, job_name: str = ctl.BILLING_JO
 
 
 def source_snapshot_load(spark: SparkSession, root: str, run_id: str | None = None,
-                         now: dt.datetime | str | None = None, buckets: int = 16) -> DataFrame:
+                         now: dt.datetime | str | None = None, buckets: int | None = None) -> DataFrame:
     """Raw copies of the ten source tables, each staged per run and replaced atomically.
 
     The copies are loads of the ``source_snapshots`` job (see
@@ -470,7 +474,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def _job_kwargs(fn: Callable, options: list[str]) -> dict:
-    """``--name value`` pairs as keyword arguments, typed like the parameter's default."""
+    """``--name value`` pairs as keyword arguments, typed like the parameter's default.
+
+    Time spans are given in seconds, lists as values joined by commas.
+    """
     params = inspect.signature(fn).parameters
     kwargs = {}
     for flag, value in zip(options[::2], options[1::2]):
@@ -483,6 +490,12 @@ def _job_kwargs(fn: Callable, options: list[str]) -> dict:
             kwargs[name] = value.lower() in ("1", "true", "yes")
         elif isinstance(default, (int, float)):
             kwargs[name] = type(default)(value)
+        elif isinstance(default, dt.timedelta):
+            kwargs[name] = dt.timedelta(seconds=float(value))
+        elif isinstance(default, (tuple, list)):
+            kwargs[name] = type(default)(value.split(","))
+        elif name == "buckets":
+            kwargs[name] = int(value)
         else:
             kwargs[name] = value
     return kwargs
@@ -507,7 +520,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     result = fn(spark, args[1], **kwargs)
     result.show(50, truncate=False)
-    if args[0] in ("daily_billing_load", "batch_restart") and \
+    if args[0] in ("daily_billing_load", "batch_restart", "source_snapshot_load") and \
             result.where(F.col("state") != "SUCCEEDED").count():
         print("at least one load failed")
         return 1

@@ -156,11 +156,13 @@ class Framework:
 
     def run_daily(self, sources: SourceTables, run_id: str, now: dt.datetime,
                   job_name: str = ctl.BILLING_JOB, run_by: str | None = None,
-                  clock: Clock | None = None, from_raw: bool = False) -> list[LoadOutcome]:
+                  clock: Clock | None = None, from_raw: bool = False,
+                  buckets: int | None = None) -> list[LoadOutcome]:
         """The daily job: set up, create missing targets, run the job's loads.
 
         With ``from_raw`` the sources are first copied into the bucketed raw
-        tables and the loads read those copies. Returns the per-load outcomes in
+        tables (``buckets`` each when new) and the loads read those copies; a load
+        that needs a copy that failed fails too and keeps its old rows. Returns the per-load outcomes in
         execution order; ``billflow.loads.runner.raise_for_failures`` turns a
         failed load into a failed job once every load has run.
         """
@@ -171,8 +173,9 @@ class Framework:
         self.setup(now, job_name)
         self.ensure_targets_for(job_loads(self.control(), job_name))
         if from_raw:
-            snapshot_sources(self, sources, run_id, now, clock=clock, run_by=run_by)
-            sources = raw_tables(self)
+            copies = snapshot_sources(self, sources, run_id, now, clock=clock, buckets=buckets,
+                                      run_by=run_by)
+            sources = raw_tables(self, copies)
         return run_job(self.context(sources, run_id, run_by, clock=clock), self.control(),
                        job_name)
 

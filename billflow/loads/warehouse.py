@@ -176,7 +176,8 @@ class Warehouse:
         else:
             stage = TableName(name.catalog, name.schema,
                               f"{name.table}__write_{location.rsplit('-', 1)[-1]}")
-            (observed.write.format("parquet").bucketBy(buckets[0], *buckets[1])
+            # Rows of a bucket meet in one task, so that each bucket is one file.
+            (observed.repartition(buckets[0], *buckets[1]).write.format("parquet").bucketBy(buckets[0], *buckets[1])
              .option("path", location).saveAsTable(self.identifier(stage)))
             # The definition only served the write; its files stay as the table's data.
             self.spark.sql(f"DROP TABLE {self.identifier(stage)}")

@@ -8,6 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from billflow import jobs
+from billflow.loads.runner import run_load
+from billflow.loads.runner import LoadBatchFailed
 from billflow.loads.framework import ControlWriteRefused, Framework
 from billflow.loads.runner import restart_job, run_job
 from billflow.loads.warehouse import TableName, Warehouse
@@ -262,3 +265,32 @@ def test_second_load_of_a_query_reuses_the_run_snapshot(spark):
     second = sorted(map(tuple, fw.warehouse.read(TableName("c", "s", "peer_average_copy"))
                         .drop("_ingestion_timestamp").collect()))
     assert first == second
+
+
+def test_a_log_that_refuses_writes_fails_only_its_load(spark):
+    class RefusingLog:
+        def start(self, *_):
+            raise OSError("log is read-only")
+
+    fw = _new_framework(spark, "refusing-log")
+    ctx = fw.context(None, "run", clock=lambda: NOW)
+    ctx.runlog = RefusingLog()
+    row = {"load_id": 1, "target_catalog": "c", "target_schema": "s", "target_table": "t",
+           "load_type": "QUERY_FULL_OVERWRITE", "query_key": "peer_average_q"}
+    outcome = run_load(ctx, row)
+    assert outcome.state == "FAILED" and "read-only" in outcome.error
+
+
+def test_setup_report_finds_missing_tables(spark):
+    report = {r.check_name: r.observed for r in _new_framework(spark, "missing").setup_report().collect()}
+    assert report == {"control_exists": 0, "log_exists": 0, "peer_average_exists": 0,
+                      "prior_period_average_exists": 0, "job_control_rows": 0}
+
+
+def test_a_failed_single_load_raises(spark, data_dir):
+    def divide_by_zero(sources):
+        return sources.reviews.select((F.col("review_id") / F.lit(0)).alias("peer_avg"), "service_id", "period_id", "usage_type")
+
+    with pytest.raises(LoadBatchFailed):
+        jobs._load_target(spark, str(data_dir / "sf0.001"), "peer_average_q", "zero", NOW,
+                          queries={"peer_average_q": divide_by_zero})

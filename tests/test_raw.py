@@ -13,6 +13,7 @@ from billflow.loads.framework import Framework
 from billflow.loads.raw import raw_name, raw_tables, snapshot_sources
 from billflow.plans import billing
 from billflow.session import fresh_workspace, workspace_tag
+from billflow.sources.declared import SOURCE_SCHEMAS
 from billflow.sources.tables import SourceTables
 
 NOW = dt.datetime(2025, 6, 30, 12, tzinfo=dt.timezone.utc)
@@ -78,3 +79,27 @@ def test_parallel_snapshot_logs_every_copy_once(spark, data_dir):
     for o in outcomes:
         copy = fw.warehouse.read(raw_name(fw, o.target_table[:-4]))
         assert copy.count() == sources[o.target_table[:-4]].count() == o.rows_written
+
+
+def test_loads_never_read_a_copy_that_failed(spark, data_dir, tmp_path):
+    """The reviews extract lacks a declared column that the billing queries do not need."""
+    sources = SourceTables.parquet(spark, str(data_dir / "sf0.001"))
+    broken = SourceTables.of(spark, **{name: sources[name] for name in SOURCE_SCHEMAS if name != "reviews"},
+                             reviews=sources.reviews.drop("reviewed_at"))
+    workspace = fresh_workspace(spark, "test-failed-copy")
+    fw = Framework(spark, workspace, "c", "s", workspace_tag(workspace))
+    good = fw.run_daily(sources, "run-1", NOW)
+    kept = {key: fw.warehouse.read(fw.target(key)).count() for key in ("peer_average_q", "prior_period_average_q")}
+    outcomes = fw.run_daily(broken, "run-2", NOW, from_raw=True, buckets=4)
+    assert {o.state for o in good} == {"SUCCEEDED"} and {o.state for o in outcomes} == {"FAILED"}
+    assert all("raw copy of reviews failed" in o.error for o in outcomes)
+    assert kept == {key: fw.warehouse.read(fw.target(key)).count() for key in kept} and min(kept.values()) > 0
+
+
+def test_a_bucket_is_one_file(spark):
+    workspace = fresh_workspace(spark, "test-buckets")
+    fw = Framework(spark, workspace, "c", "s", workspace_tag(workspace))
+    name, schema = raw_name(fw, "numbers"), spark.range(1).schema
+    fw.warehouse.ensure_table(name, schema, "t", buckets=(4, ["id"]))
+    fw.warehouse.replace(name, spark.range(0, 1000, 1, 20))
+    assert len(fw.warehouse.read(name).inputFiles()) == 4
