@@ -427,7 +427,8 @@ def stale_peer_totals(t: SourceTables, open_status: int = OPEN_STATUS,
     """
     groups = ["location_id", "category", "subcategory", "usage_type"]
     month = F.col("yr") * 12 + F.col("mth") - 1
-    needed = (_review_peer_keys(t, open_status, review_activity)
+    # Reviews without a location have no peer group that could be stale.
+    needed = (_review_peer_keys(t, open_status, review_activity).where("location_id IS NOT NULL")
               .withColumn("_month", month))
     stored = (t.peer_totals.groupBy(*groups)
               .agg(F.max(F.col("yr") * 12 + F.col("mth") - 1).alias("_stored")))

@@ -14,6 +14,7 @@ WITH open_keys AS (
                       THEN end_date ELSE start_date END AS attributed
           FROM usage_periods) p ON p.period_id = r.period_id
     WHERE w.status_id = 5 AND a.activity_id = 102010 AND p.attributed IS NOT NULL
+      AND ad.location_id IS NOT NULL
 ),
 stored AS (
     SELECT location_id, category, subcategory, usage_type, max(yr * 12 + mth - 1) AS s
