@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from billflow.llm.arrays import mix, summed_vectors, words_of
 from billflow.llm.components import connected_components
-from billflow.llm.storage import saved
+from billflow.llm.storage import likely_matches, saved
 
 #: Counters that tell frequent n-grams from rare ones; a fixed size at any scale.
 _SKETCH_BITS = 18
@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
 
     needed = pairs.select("node").union(pairs.select("other")).union(members.where("long").select("node")).distinct()
     needed = saved(sets.join(needed, "node").select("node", F.col("first_id").alias("doc_id")), "needed")
-    grams = saved(texts.join(needed, "doc_id").select("node", "text").mapInArrow(_wanted_sets(n), "node long, grams array<long>")
+    grams = saved(likely_matches(texts, needed, "doc_id").join(needed, "doc_id").select("node", "text").mapInArrow(_wanted_sets(n), "node long, grams array<long>")
                   .dropDuplicates(["node"]), "grams")
     shared = F.size(F.array_intersect("grams", "other_grams"))
     pair_links = (pairs.join(grams, "node").join(grams.select(F.col("node").alias("other"), F.col("grams").alias("other_grams")), "other")
