@@ -9,7 +9,6 @@ found on the path to a node serve all words below it and are computed once.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import re
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 #: The split pattern of byte-level BPE vocabularies of this family.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words a Python worker remembers, and the longest word worth remembering.
+#: Encoded words a task remembers, and the longest word worth remembering.
 CACHED_WORDS, CACHED_LENGTH = 400_000, 48
 _BLOCK = 1_000_000
 #: For texts in Latin letters the same split with plain character ranges, which is faster.
@@ -43,8 +42,8 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class BpeTokenizer:
-    """Encoder and decoder for a byte-level BPE vocabulary in tokenizer JSON format."""
+class BpeDecoder:
+    """Decoder for a byte-level BPE vocabulary in tokenizer JSON format."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -58,7 +57,22 @@ class BpeTokenizer:
         self.added = {t["content"]: t["id"] for t in added}
         self.ids = {plain(token): i for token, i in model["vocab"].items() if token not in self.added}
         self.tokens = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.added.items()}
-        self._build_merges([m if isinstance(m, list) else m.split(" ") for m in model["merges"]], plain)
+        self._prepare([m if isinstance(m, list) else m.split(" ") for m in model["merges"]], plain)
+
+    def _prepare(self, merges: list[list[str]], plain) -> None:
+        """Decoding needs no merges."""
+
+    def decode(self, ids: bytes) -> str:
+        """The text that little-endian unsigned 32-bit token ids stand for."""
+        numbers = np.frombuffer(ids, dtype="<u4").tolist()
+        return b"".join(map(self.tokens.__getitem__, numbers)).decode("utf-8", "replace")
+
+
+class BpeTokenizer(BpeDecoder):
+    """Encoder and decoder for a byte-level BPE vocabulary in tokenizer JSON format."""
+
+    def _prepare(self, merges: list[list[str]], plain) -> None:
+        self._build_merges(merges, plain)
         # Every ending of a token; those that are no token themselves have the id -1.
         self.endings = {token[i:]: -1 for token in self.ids for i in range(len(token))} | self.ids
         self.pattern = regex.compile(WORD_PATTERN)
@@ -188,23 +202,6 @@ class BpeTokenizer:
             del self.cache[word]
         return encoded
 
-    def decode(self, ids: bytes) -> str:
-        """The text that little-endian unsigned 32-bit token ids stand for."""
-        numbers = np.frombuffer(ids, dtype="<u4").tolist()
-        return b"".join(map(self.tokens.__getitem__, numbers)).decode("utf-8", "replace")
-
-
-_loaded: dict[str, BpeTokenizer] = {}
-
-
-def _tokenizer(definition: str) -> BpeTokenizer:
-    """The worker's tokenizer, kept between tasks with the words it has encoded."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = BpeTokenizer(definition)
-    return _loaded[key]
-
 
 def tokenizer_definition(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """Read a tokenizer file: ``path``, or ``name`` in the folder TOKENIZER_DIR names."""
@@ -217,10 +214,11 @@ def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", ids_c
     integers, replacing a column of that name. A null text counts as empty: no ids."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def encode(column: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(shared.value)
-        out = list(tokenizer.encode_batch(t.as_py() or "" for t in column))
-        return pa.array(out, pa.binary())
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Python workers outlive tasks; the tokenizer ends with its task and frees their memory.
+        tokenizer = BpeTokenizer(shared.value)
+        for column in columns:
+            yield pa.array(list(tokenizer.encode_batch(t.as_py() or "" for t in column)), pa.binary())
 
     return docs.drop(ids_col).withColumn(ids_col, F.arrow_udf(encode, "binary")(F.col(text_col)))
 
@@ -229,8 +227,9 @@ def decode_ids(frame: DataFrame, definition: str, ids_col: str = "token_ids", te
     """Add the text that binary token ids stand for; null ids give an empty text."""
     shared = frame.sparkSession.sparkContext.broadcast(definition)
 
-    def decode(column: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(shared.value)
-        return pa.array((tokenizer.decode(ids.as_py() or b"") for ids in column), pa.string())
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = BpeDecoder(shared.value)
+        for column in columns:
+            yield pa.array((decoder.decode(ids.as_py() or b"") for ids in column), pa.string())
 
     return frame.drop(text_col).withColumn(text_col, F.arrow_udf(decode, "string")(F.col(ids_col)))
