@@ -7,7 +7,9 @@ few array operations and never builds a Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,25 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a task over batches return its memory to the system when it ends.
+
+    Python workers outlive their tasks, and what they hold is missing to the next ones.
+    """
+    @wraps(task)
+    def run(batches):
+        yield from task(batches)
+        _release_memory()
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit affects every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -132,5 +153,5 @@ def summed_vectors(frame: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatc
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"vector": [vector_of(batches).astype(np.int64).tobytes()]})
 
-    parts = frame.mapInArrow(task, "vector binary").rdd.map(lambda r: np.frombuffer(bytes(r.vector), dtype=np.int64))
+    parts = frame.mapInArrow(frees_memory(task), "vector binary").rdd.map(lambda r: np.frombuffer(bytes(r.vector), dtype=np.int64))
     return parts.treeAggregate(np.zeros(size, dtype=np.int64), np.add, np.add)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import pickle
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billflow.llm.arrays import frees_memory
+
 #: The split pattern of byte-level BPE vocabularies of this family.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words a task remembers, and the longest word worth remembering.
@@ -212,24 +215,25 @@ def tokenizer_definition(path: str | None = None, name: str = "byte_bpe_50k.json
 def encode_texts(docs: DataFrame, definition: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add the token ids of every whole text as binary little-endian unsigned 32-bit
     integers, replacing a column of that name. A null text counts as empty: no ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # Built once; its size follows the vocabulary, not the documents.
+    shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(BpeTokenizer(definition)))
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Python workers outlive tasks; the tokenizer ends with its task and frees their memory.
-        tokenizer = BpeTokenizer(shared.value)
+        tokenizer = pickle.loads(shared.value)
         for column in columns:
             yield pa.array(list(tokenizer.encode_batch(t.as_py() or "" for t in column)), pa.binary())
 
-    return docs.drop(ids_col).withColumn(ids_col, F.arrow_udf(encode, "binary")(F.col(text_col)))
+    return docs.drop(ids_col).withColumn(ids_col, F.arrow_udf(frees_memory(encode), "binary")(F.col(text_col)))
 
 
 def decode_ids(frame: DataFrame, definition: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """Add the text that binary token ids stand for; null ids give an empty text."""
-    shared = frame.sparkSession.sparkContext.broadcast(definition)
+    shared = frame.sparkSession.sparkContext.broadcast(pickle.dumps(BpeDecoder(definition)))
 
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = BpeDecoder(shared.value)
+        decoder = pickle.loads(shared.value)
         for column in columns:
             yield pa.array((decoder.decode(ids.as_py() or b"") for ids in column), pa.string())
 
-    return frame.drop(text_col).withColumn(text_col, F.arrow_udf(decode, "string")(F.col(ids_col)))
+    return frame.drop(text_col).withColumn(text_col, F.arrow_udf(frees_memory(decode), "string")(F.col(ids_col)))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billflow.llm.arrays import frees_memory
 from billflow.llm.storage import ascii_lower, saved
 
 #: Fingerprints a merged section holds on average; bounds a merging task's memory.
@@ -77,7 +78,7 @@ def repeated_fingerprints(prints: DataFrame, fingerprint: str = "fingerprint") -
         often = counts > 1
         return pa.table({"fingerprint": (remainders[often] | quotient).view(np.int64), "copies": counts[often]})
 
-    return (prints.select(fingerprint).mapInArrow(build, _SECTIONS)
+    return (prints.select(fingerprint).mapInArrow(frees_memory(build), _SECTIONS)
             .groupBy("section").applyInArrow(merge, "fingerprint long, copies long"))
 
 

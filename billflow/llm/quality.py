@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billflow.llm.arrays import Words, words_of
+from billflow.llm.arrays import Words, frees_memory, words_of
 from billflow.llm.ftrl import Example, FtrlModel, softmax, temperature
 from billflow.llm.sampling import labelled_sample
 
@@ -76,7 +76,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 300
     chosen = labelled_sample(clear, id_col, "label", per_label)
     # The sample's size is bounded by per_label, so it can be sent to every task.
     rows = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).orderBy(id_col)
-            .select(text_col, "label").mapInArrow(_features, "buckets binary, counts binary, label long").collect())
+            .select(text_col, "label").mapInArrow(frees_memory(_features), "buckets binary, counts binary, label long").collect())
     if len({r.label for r in rows}) < 2:
         return None
     examples = []
@@ -103,16 +103,18 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "
         return docs.withColumn(score_col, F.lit(0.5))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(column: pa.Array) -> pa.Array:
-        known, out = shared.value, np.zeros(len(column))
-        for low, high, words in words_of(column, classes=_KINDS):
-            totals, n = np.zeros(high - low), np.zeros(high - low)
-            for buckets, bounds in _buckets(words):
-                filled = np.flatnonzero(np.diff(bounds))
-                if len(filled):
-                    totals[filled] += np.add.reduceat(known.scores[buckets], bounds[filled], dtype=np.float64)
-                n += np.diff(bounds)
-            out[low:high] = totals / np.maximum(n, 1)
-        return pa.array(1 / (1 + np.exp(-np.clip((out + known.scores[-1]) / known.temperature, -500, 500))))
-
-    return docs.withColumn(score_col, F.arrow_udf(score, "double")(F.col(text_col)))
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = shared.value
+        for column in columns:
+            out = np.zeros(len(column))
+            for low, high, words in words_of(column, classes=_KINDS):
+                totals, n = np.zeros(high - low), np.zeros(high - low)
+                for buckets, bounds in _buckets(words):
+                    filled = np.flatnonzero(np.diff(bounds))
+                    if len(filled):
+                        totals[filled] += np.add.reduceat(known.scores[buckets], bounds[filled], dtype=np.float64)
+                    n += np.diff(bounds)
+                out[low:high] = totals / np.maximum(n, 1)
+            yield pa.array(1 / (1 + np.exp(-np.clip((out + known.scores[-1]) / known.temperature, -500, 500))))
+
+    return docs.withColumn(score_col, F.arrow_udf(frees_memory(score), "double")(F.col(text_col)))

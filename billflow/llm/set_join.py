@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billflow.llm.arrays import mix, summed_vectors, words_of
+from billflow.llm.arrays import frees_memory, mix, summed_vectors, words_of
 from billflow.llm.components import connected_components
 from billflow.llm.storage import likely_matches, saved
 
@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     context, small = docs.sparkSession.sparkContext, small_limit(percent)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("body"))
-    profile = saved(texts.mapInArrow(_profile(n, small), "doc_id long, body long, node long, size long, subsets array<long>"), "profile")
+    profile = saved(texts.mapInArrow(frees_memory(_profile(n, small)), "doc_id long, body long, node long, size long, subsets array<long>"), "profile")
     sets = profile.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("size").alias("size"))
     sets = saved(sets, "sets")
 
@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     # Large sets: inverted lists of rare n-grams.
     least_size = -(-percent * (small + 1) // 100)
     frequencies = context.broadcast(summed_vectors(texts.select("text"), _frequencies(n), 1 << _SKETCH_BITS))
-    postings = saved(texts.select("text").mapInArrow(_postings(n, percent, least_size, frequencies),
+    postings = saved(texts.select("text").mapInArrow(frees_memory(_postings(n, percent, least_size, frequencies)),
                                                      "gram long, node long, size long"), "postings")
     lists = postings.groupBy("gram").agg(F.count("*").alias("members"), F.avg("size").alias("mean_size")).where("members > 1")
     # A pair of ids costs about three numbers per pair, a set one number per n-gram.
@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
 
     needed = pairs.select("node").union(pairs.select("other")).union(members.where("long").select("node")).distinct()
     needed = saved(sets.join(needed, "node").select("node", F.col("first_id").alias("doc_id")), "needed")
-    grams = saved(likely_matches(texts, needed, "doc_id").join(needed, "doc_id").select("node", "text").mapInArrow(_wanted_sets(n), "node long, grams array<long>")
+    grams = saved(likely_matches(texts, needed, "doc_id").join(needed, "doc_id").select("node", "text").mapInArrow(frees_memory(_wanted_sets(n)), "node long, grams array<long>")
                   .dropDuplicates(["node"]), "grams")
     shared = F.size(F.array_intersect("grams", "other_grams"))
     pair_links = (pairs.join(grams, "node").join(grams.select(F.col("node").alias("other"), F.col("grams").alias("other_grams")), "other")
