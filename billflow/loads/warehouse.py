@@ -7,10 +7,10 @@ the old rows or the new ones, and a write that fails part-way (a NULL in a
 required column, a failed cast, a lost executor beyond retries) leaves the old
 rows in place. Old folders stay until the caller prunes them.
 
-Names are ``catalog.schema.table``. When the session has a catalog plugin of
-that name, the three-part name is used as is; otherwise the table lives in the
-session catalog in the database ``<prefix><catalog>__<schema>``, so equal table
-names in two schemas never collide. The optional prefix keeps the tables of
+Names are ``catalog.schema.table``. The table lives in the session catalog in
+the database ``<prefix><catalog>__<schema>``, so equal table names in two schemas
+never collide. A catalog plugin of that name is refused: its tables keep their own
+metadata, which a switch of the folder would bypass. The optional prefix keeps the tables of
 one workspace apart from another's in a shared session catalog.
 """
 
@@ -67,7 +67,8 @@ class Warehouse:
     # names and locations
     def identifier(self, name: TableName) -> str:
         if self.spark.conf.get(f"spark.sql.catalog.{name.catalog}", None):
-            return ".".join(_quote(p) for p in (name.catalog, name.schema, name.table))
+            raise ValueError(f"{name.full}: tables of the catalog plugin {name.catalog!r} cannot be "
+                             "replaced by switching their folder; use another catalog name")
         return f"{_quote(self._database(name))}.{_quote(name.table)}"
 
     def _database(self, name: TableName) -> str:
@@ -91,8 +92,8 @@ class Warehouse:
         need no shuffle. The comment is set on existing tables too, best effort:
         a failure to set it only warns.
         """
-        self._ensure_database(name)
         created = not self.exists(name)
+        self._ensure_database(name)
         if created:
             # The folder is created by the first write; until then the table reads as empty.
             self._create(name, schema, self._new_location(name, "init"), required, buckets)
@@ -108,8 +109,6 @@ class Warehouse:
 
     def _ensure_database(self, name: TableName) -> None:
         """Create the session-catalog database of ``name`` under the root, if needed."""
-        if self.spark.conf.get(f"spark.sql.catalog.{name.catalog}", None):
-            return
         database = self._database(name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} "
                        f"LOCATION {_sql_text(f'{self.root}/databases/{database}')}")

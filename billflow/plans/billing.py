@@ -19,9 +19,8 @@ each other (dimension tables only), so the facts meet them in a single
 sort-merge join on ``service_id``; one industrial service carries a large
 share of the activities, and adaptive execution splits that skewed partition.
 Periods and peer totals keep a fixed size whatever the review volume, and the
-planner broadcasts them by its own size check. The previous-period lookup is
-computed from distinct (cycle, period) pairs only and joined back; adaptive
-execution broadcasts it once its size is measured.
+planner broadcasts them by its own size check. So do the billed periods of each
+cycle, from which a review picks its previous period.
 """
 
 from __future__ import annotations
@@ -172,20 +171,19 @@ def previous_billed_periods(probes: DataFrame, billing_periods: DataFrame) -> Da
                          out="previous_period_id")
 
 
-def review_cycle_periods(t: SourceTables) -> DataFrame:
-    """Distinct (cycle_id, period_id) of every review: its service's cycle and its period.
+def with_previous_period(reviews: DataFrame, billing_periods: DataFrame) -> DataFrame:
+    """``reviews`` (with ``cycle_id`` and ``period_id``) plus ``previous_period_id``.
 
-    The previous-period answer depends only on this pair, so these are the
-    probes of the as-of lookup for any subset of reviews. They are taken from
-    two columns of ``reviews`` reduced to distinct (service, period) pairs
-    before the service lookup (a hot service becomes a few rows), so the
-    lookup never needs a second pass over the activities and orders.
+    The same answer as ``previous_billed_periods``, for rows that are read only once:
+    every cycle's billed periods are one short list, bounded by the calendar, and each
+    review picks from the list of its cycle. NULL when there is none.
     """
-    pairs = (t.reviews.select("service_id", "period_id")
-             .where(F.col("service_id").isNotNull() & F.col("period_id").isNotNull())
-             .distinct())
-    return (pairs.join(t.services.select("service_id", "cycle_id"), "service_id")
-            .select("cycle_id", "period_id"))
+    rank = F.struct(F.col("closed_on").isNull().alias("open"), "closed_on", "period_id")
+    billed = (billing_periods.where(F.col("cycle_id").isNotNull() & F.col("period_id").isNotNull())
+              .groupBy("cycle_id").agg(F.collect_set(rank).alias("_billed")))
+    earlier = F.filter("_billed", lambda p: p["period_id"] < F.col("period_id"))
+    return (reviews.join(billed, "cycle_id", "left")
+            .withColumn("previous_period_id", F.array_max(earlier)["period_id"]).drop("_billed"))
 
 
 def previous_period(t: SourceTables) -> DataFrame:
@@ -196,13 +194,6 @@ def previous_period(t: SourceTables) -> DataFrame:
             .select("cycle_id", "period_id", "previous_period_id"))
 
 
-def _reviews_with_previous(t: SourceTables, open_status: int, review_activity: int,
-                           how: str = "inner") -> DataFrame:
-    reviews = open_reviews(t, open_status, review_activity)
-    lookup = previous_billed_periods(review_cycle_periods(t), t.billing_periods)
-    return reviews.join(lookup, ["cycle_id", "period_id"], how)
-
-
 def prior_period_average(t: SourceTables, open_status: int = OPEN_STATUS,
                          review_activity: int = REVIEW_ACTIVITY) -> DataFrame:
     """(avg_usage, service_id, period_id, usage_type) for every open review.
@@ -211,7 +202,7 @@ def prior_period_average(t: SourceTables, open_status: int = OPEN_STATUS,
     reviewed one) and ``avg_usage`` the stored history value for the service,
     usage type and that period. Every matching history row gives a row.
     """
-    reviews = _reviews_with_previous(t, open_status, review_activity)
+    reviews = with_previous_period(open_reviews(t, open_status, review_activity), t.billing_periods)
     history = t.usage_history.select(
         "service_id", "usage_type", F.col("period_id").alias("previous_period_id"),
         "avg_usage")
@@ -229,6 +220,13 @@ def review_consumption_comparison(t: SourceTables, open_status: int = OPEN_STATU
     facts flow through one chain of left joins (service dimension, period,
     peer row, previous period, history), with no self-join.
     """
+    return (_compared_reviews(t, open_status, review_activity)
+            .select("review_id", "service_id", "period_id", "usage_type", "peer_avg",
+                    "previous_period_id", "prior_avg"))
+
+
+def _compared_reviews(t: SourceTables, open_status: int, review_activity: int) -> DataFrame:
+    """The comparison with each review's location and attributed month."""
     facts = open_review_facts(t, open_status, review_activity)
     services = (t.services.select("service_id", *SERVICE_ATTRIBUTES)
                 .join(service_locations(t).select("service_id", "location_id"),
@@ -236,15 +234,13 @@ def review_consumption_comparison(t: SourceTables, open_status: int = OPEN_STATU
     reviews = facts.join(services, "service_id")
     periods = period_months(t).select("period_id", "yr", "mth")
     peers = t.peer_totals.select(*PEER_KEYS, "total_usage", "n_services")
-    lookup = previous_billed_periods(review_cycle_periods(t), t.billing_periods)
     history = t.usage_history.select(
         "service_id", "usage_type", F.col("period_id").alias("previous_period_id"),
         F.col("avg_usage").alias("prior_avg"))
-    return (reviews.join(periods, "period_id", "left")
-            .join(peers, PEER_KEYS, "left")
-            .join(lookup, ["cycle_id", "period_id"], "left")
+    return (with_previous_period(reviews.join(periods, "period_id", "left")
+                                 .join(peers, PEER_KEYS, "left"), t.billing_periods)
             .join(history, ["service_id", "usage_type", "previous_period_id"], "left")
-            .select("review_id", "service_id", "period_id", "usage_type",
+            .select("review_id", "service_id", "period_id", "usage_type", "location_id", "yr", "mth",
                     decimal_ratio(F.col("total_usage"), F.col("n_services")).alias("peer_avg"),
                     "previous_period_id", "prior_avg"))
 
@@ -321,16 +317,21 @@ def review_deviation(t: SourceTables, tolerance: float = 0.5, open_status: int =
     ``1 - tolerance``, ``in_line`` otherwise, ``no_peer_usage`` when the peer
     average is 0. Field teams start from the ``high`` and ``low`` readings.
     """
-    rows = (review_consumption_comparison(t, open_status, review_activity)
+    return (_deviations(t, tolerance, open_status, review_activity)
+            .select("review_id", "service_id", "period_id", "usage_type", "peer_avg",
+                    "prior_avg", "usage_ratio", "direction"))
+
+
+def _deviations(t: SourceTables, tolerance: float, open_status: int, review_activity: int) -> DataFrame:
+    """``review_deviation`` with each review's location and attributed month."""
+    rows = (_compared_reviews(t, open_status, review_activity)
             .where(F.col("peer_avg").isNotNull() & F.col("prior_avg").isNotNull()))
     ratio = F.try_divide(F.col("prior_avg"), F.col("peer_avg")).cast(T.DecimalType(38, 6))
     direction = (F.when(F.col("usage_ratio").isNull(), "no_peer_usage")
                  .when(F.col("usage_ratio") > F.lit(1 + tolerance), "high")
                  .when(F.col("usage_ratio") < F.lit(1 - tolerance), "low")
                  .otherwise("in_line"))
-    return (rows.withColumn("usage_ratio", ratio)
-            .select("review_id", "service_id", "period_id", "usage_type", "peer_avg",
-                    "prior_avg", "usage_ratio", direction.alias("direction")))
+    return rows.withColumn("usage_ratio", ratio).withColumn("direction", direction)
 
 
 def peer_group_drift(t: SourceTables) -> DataFrame:
@@ -403,11 +404,8 @@ def review_deviation_by_location(t: SourceTables, tolerance: float = 0.5,
     fractions of compared readings outside the tolerance band. Shows where
     readings drift away from their peer groups.
     """
-    deviations = review_deviation(t, tolerance, open_status, review_activity)
-    placed = (deviations
-              .join(service_locations(t).select("service_id", "location_id"), "service_id")
-              .join(period_months(t).select("period_id", "yr", "mth"), "period_id"))
-    return (placed.groupBy("location_id", "yr", "mth")
+    return (_deviations(t, tolerance, open_status, review_activity)
+            .groupBy("location_id", "yr", "mth")
             .agg(F.count(F.lit(1)).alias("compared"),
                  F.count_if(F.col("direction") == "high").alias("high"),
                  F.count_if(F.col("direction") == "low").alias("low"))

@@ -130,7 +130,8 @@ def test_stale_peer_totals_against_brute_force(spark, data_dir):
         key = (r.location_id, r.category, r.subcategory, r.usage_type)
         stored[key] = max(stored.get(key, -1), r.yr * 12 + r.mth - 1)
     needed = {}
-    for r in billing._review_peer_keys(t, 5, 102010).collect():
+    # Reviews without a location have no peer group that could be stale.
+    for r in billing._review_peer_keys(t, 5, 102010).where("location_id IS NOT NULL").collect():
         key = (r.location_id, r.category, r.subcategory, r.usage_type)
         needed.setdefault(key, []).append(r.yr * 12 + r.mth - 1)
     want = {}

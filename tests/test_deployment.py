@@ -62,3 +62,24 @@ def test_run_daily_from_raw_copies_matches_extracts(spark, data_dir):
                         Counter(map(tuple, target.collect()))))
     assert results[0] == results[1]
     assert [state for _, state, _ in results[0][0]] == ["SUCCEEDED", "SUCCEEDED"]
+
+
+def test_setup_report_shows_missing_tables_without_creating_them(spark, tmp_path):
+    from billflow.loads.framework import Framework
+
+    framework = Framework(spark, str(tmp_path / "bare"), database_prefix="bare_")
+    for _ in range(2):
+        assert {r.observed for r in framework.setup_report().collect()} == {0}
+
+
+def test_tables_of_a_catalog_plugin_are_refused(spark, tmp_path):
+    import pytest
+
+    from billflow.loads.warehouse import TableName, Warehouse
+
+    spark.conf.set("spark.sql.catalog.lake", "made.up.Plugin")  # made up for the test
+    try:
+        with pytest.raises(ValueError, match="catalog plugin"):
+            Warehouse(spark, str(tmp_path)).ensure_table(TableName("lake", "s", "t"), spark.range(1).schema)
+    finally:
+        spark.conf.unset("spark.sql.catalog.lake")

@@ -49,3 +49,10 @@ def test_approx_services_close_to_exact(spark, data_dir):
         n, exact_reviews = exact[key]
         assert reviews == exact_reviews
         assert estimate == n if n < 100 else abs(estimate - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("name, tables", [("prior_period_average", 6), ("review_consumption_comparison", 10),
+                                          ("review_deviation_by_location", 10)])
+def test_every_table_is_scanned_once(spark, data_dir, name, tables):
+    df = getattr(billing, name)(SourceTables.parquet(spark, str(data_dir / "sf0.01")))
+    assert _plan(df).count("FileScan parquet") == tables
