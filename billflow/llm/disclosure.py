@@ -1,12 +1,12 @@
 """Personal data and the terms that give it away.
 
 Mail addresses, network addresses, card numbers and phone numbers are protected
-entities. A word next to them may reveal one even after the entity itself is gone: an
-employer's nickname that only ever stands beside one phone number. How strongly a
+entities. A word may reveal one even after the entity itself is gone: an employer's
+nickname that only ever stands in documents with one phone number. How strongly a
 term reveals an entity is measured over the whole corpus as their pointwise mutual
 information, as a share of the information the entity itself carries: 1 means that
 whoever reads the term can infer the entity. Terms above one threshold are
-generalised, above a higher one removed.
+generalised, above a higher one removed, wherever they stand.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billflow.llm.storage import saved
+from billflow.llm.storage import likely_matches, saved
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -29,9 +29,9 @@ _PATTERNS = {
 #: Every match of a kind has this text in it, which is quick to look for.
 _MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-#: Characters on either side of an entity that count as its surroundings.
-CONTEXT = 80
-_LETTERS = r"\p{L}+|[^\p{L}]+"
+_WORD = r"\p{L}{4,}+"
+#: A text cut behind each of its words; the end of the text closes the last part.
+_UP_TO_WORD = r"(?s).*?(?:\p{L}{4,}+|\z)"
 
 
 def _is_entity(kind: Column, value: Column) -> Column:
@@ -47,8 +47,8 @@ def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """The protected entities of every document, with at least one row per document.
 
     Returns ``row`` (unique per input row), ``doc_id``, ``body`` (fingerprint of the text),
-    ``kind``, ``start`` and ``end`` in code points, ``value`` and the text ``before`` and
-    ``after``. A document without entities has one row whose ``kind`` is null.
+    ``kind``, ``start`` and ``end`` in code points, and ``value``. A document without
+    entities has one row whose ``kind`` is null.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     kinds = F.array(*[F.struct(
@@ -63,58 +63,75 @@ def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .select("row", "doc_id", F.xxhash64("text").alias("body"), F.inline(kinds))
         .where((F.size("values") > 0) | (F.col("kind") == KINDS[0]))
         .select("row", "doc_id", "body", "kind", "gaps", F.posexplode_outer("values").alias("n", "value"))
-        .select("row", "doc_id", "body", "kind", "n", "value", F.length(F.get("gaps", "n")).alias("gap"),
-                F.right(F.get("gaps", "n"), F.lit(CONTEXT)).alias("before"),
-                F.left(F.get("gaps", F.col("n") + 1), F.lit(CONTEXT)).alias("after")), "matches")
+        .select("row", "doc_id", "body", "kind", "n", "value", F.length(F.get("gaps", "n")).alias("gap")), "matches")
     so_far = Window.partitionBy("row", "kind").orderBy("n")
     found = (matches.where("n is not null")
              .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
              .where(_is_entity(F.col("kind"), F.col("value")))
-             .select("row", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "before", "after"))
+             .select("row", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value"))
     rows = matches.select("row", "doc_id", "body", "kind", "n").where((F.col("kind") == KINDS[0]) & (F.coalesce("n", F.lit(0)) == 0))
     return rows.drop("kind", "n").join(found, "row", "left")
 
 
-def _terms_around(entities: DataFrame) -> DataFrame:
-    """Words beside entities: row, body, entity, term and its place."""
-    side = F.explode(F.array(
-        F.struct((F.col("start") - F.length("before")).alias("at"), F.regexp_extract_all("before", F.lit(_LETTERS), F.lit(0)).alias("parts")),
-        F.struct(F.col("end").alias("at"), F.regexp_extract_all("after", F.lit(_LETTERS), F.lit(0)).alias("parts"))))
-    sides = entities.where("kind is not null").select(
-        "row", "body", F.concat_ws(":", "kind", F.lower("value")).alias("entity"), side.alias("side"))
-    offset = lambda i: F.length(F.array_join(F.slice(F.col("side.parts"), F.lit(1), i), ""))
-    placed = F.transform("side.parts", lambda part, i: F.struct(
-        part.alias("part"), (F.col("side.at") + offset(i)).alias("start")))
-    return (sides.select("row", "body", "entity", F.explode(placed).alias("word"))
-            .where(F.col("word.part").rlike(r"^\p{L}{4,}$"))
-            .select("row", "body", "entity", F.lower("word.part").alias("term"), F.col("word.start").alias("start"),
-                    (F.col("word.start") + F.length("word.part")).alias("end")))
-
-
-def revealing_terms(docs: DataFrame, entities: DataFrame, around: DataFrame, min_texts: int = 3,
-                    threshold: float = 0.8, text_col: str = "text", broadcast_terms: int = 500_000) -> DataFrame:
+def _distinct_words(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lower))
+
+
+def _placed_words(texts: DataFrame, entities: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every word of the texts whose ``body`` is ``wanted``, once for equal texts.
+
+    Returns ``body``, ``copies`` of the text, ``term``, ``start``, ``end`` and ``hidden``,
+    which tells words that an entity covers at least in part.
+    """
+    once = (likely_matches(texts, wanted, "body").groupBy("body").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+            .join(wanted, "body", "left_semi"))
+    words = (once.select("body", "copies", F.posexplode(F.regexp_extract_all("text", F.lit(_UP_TO_WORD), F.lit(0))).alias("n", "part"))
+             .withColumn("end", F.sum(F.length("part")).over(Window.partitionBy("body").orderBy("n")))
+             .withColumn("word", F.regexp_extract("part", rf"{_WORD}\z", 0)).where("word != ''")
+             .select("body", "copies", F.lower("word").alias("term"), (F.col("end") - F.length("word")).alias("start"), "end",
+                     (F.col("end") - 1).alias("place")))
+    covers = entities.where("kind is not null").select("body", "start", "end", F.col("start").alias("place")).distinct()
+    # Of the entities that start before a word ends, one reaches into the word if the furthest does.
+    furthest = F.max(F.when(F.col("term").isNull(), F.col("end"))).over(Window.partitionBy("body").orderBy("place"))
+    return (words.unionByName(covers, allowMissingColumns=True)
+            .withColumn("hidden", F.coalesce(furthest > F.col("start"), F.lit(False)))
+            .where("term is not null").drop("place"))
+
+
+def revealing_terms(texts: DataFrame, entities: DataFrame, min_texts: int = 3, threshold: float = 0.8) -> DataFrame:
     """Terms that disclose an entity: ``entity``, ``term``, ``disclosure`` (up to 1).
 
-    A pair needs ``min_texts`` different texts as evidence, so that a rare word beside a
-    rare number is not taken for a rule.
+    Terms and entities are counted by the documents that hold them, at any distance; a
+    word inside an entity is no term. A pair needs ``min_texts`` different texts as
+    evidence, so that a rare word beside a rare number is not taken for a rule.
+    ``texts`` has ``text`` and its fingerprint ``body``.
     """
-    together = (around.select("entity", "term", "body", "row").distinct().groupBy("entity", "term", "body").count()
-                .groupBy("entity", "term").agg(F.sum("count").alias("both"), F.count("*").alias("texts"))
-                .where(F.col("texts") >= min_texts))
-    together = saved(together, "together")
-    terms = together.select("term").distinct()
-    if terms.count() <= broadcast_terms:
-        terms = F.broadcast(terms)
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text_col, F.lit(""))), F.lit(r"\p{L}{4,}"), F.lit(0)))
-    with_term = (docs.select(F.explode(words).alias("term")).join(terms, "term")
-                 .groupBy("term").agg(F.count("*").alias("with_term")))
-    known = entities.where("kind is not null").select(F.concat_ws(":", "kind", F.lower("value")).alias("entity"), "row")
-    with_entity = known.distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    n_docs = docs.count()
-    information = -F.log2(F.col("with_entity") / n_docs)
-    mutual = F.log2(F.col("both") * n_docs / (F.col("with_term") * F.col("with_entity")))
-    return (together.join(with_term, "term").join(with_entity, "entity")
-            .withColumn("disclosure", F.when(information > 0, F.least(mutual / information, F.lit(1.0))).otherwise(0.0))
+    known = saved(entities.where("kind is not null").select(F.concat_ws(":", "kind", F.lower("value")).alias("entity"), "body", "row")
+                  .distinct().groupBy("entity", "body").agg(F.count("*").alias("rows")), "known")
+    with_entity = saved(known.groupBy("entity").agg(F.sum("rows").alias("with_entity"), F.count("*").alias("texts"))
+                        .where(F.col("texts") >= min_texts).drop("texts"), "with_entity")
+    holders = saved(known.join(with_entity, "entity").select("entity", "body", "with_entity"), "holders")
+
+    words = saved(_placed_words(texts, entities, known.select("body").distinct())
+                  .groupBy("body", "term").agg(F.first("copies").alias("copies"), F.every("hidden").alias("hidden")), "words")
+    beside = words.where("not hidden").join(holders.select("body").distinct(), "body", "left_semi")
+    terms = saved(beside.groupBy("term").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_texts).select("term"), "terms")
+    # Documents where a term only stands inside entities are taken off again.
+    counted = (texts.select(F.explode(_distinct_words(F.col("text"))).alias("term"), F.lit(1).cast("long").alias("rows"))
+               .union(words.where("hidden").select("term", -F.col("copies"))))
+    with_term = saved(likely_matches(counted, terms, "term").groupBy("term").agg(F.sum("rows").alias("with_term"))
+                      .join(terms, "term", "left_semi"), "with_term")
+
+    information = F.log2(F.lit(float(texts.count())) / F.col("with_entity"))
+
+    def disclosure(both: Column) -> Column:
+        return F.when(information > 0, 1 - F.log2(F.col("with_term") / both) / information).otherwise(0.0)
+
+    # Pairs that could not reach the threshold even if they always met are never counted.
+    return (beside.join(with_term, "term").join(holders, "body")
+            .where(disclosure(F.least("with_term", "with_entity")) >= threshold)
+            .groupBy("entity", "term", "with_entity", "with_term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
+            .where(F.col("texts") >= min_texts).withColumn("disclosure", disclosure(F.col("both")))
             .where(F.col("disclosure") >= threshold).select("entity", "term", "disclosure"))
 
 
@@ -129,24 +146,25 @@ def find_disclosures(docs: DataFrame, generalise: float = 0.8, remove: float = 0
     the same spans each.
     """
     entities = saved(find_entities(docs, id_col, text_col), "entities")
-    around = saved(_terms_around(entities), "surroundings")
-    revealing = revealing_terms(docs, entities, around, min_texts, generalise, text_col)
-    base = entities.where("kind is not null").select("row", "kind", "start", "end", F.lit("replace").alias("action"))
-    terms = (around.join(revealing, ["entity", "term"]).groupBy("row", "start", "end")
-             .agg(F.max("disclosure").alias("disclosure")))
-    taken = base.select(F.col("row").alias("taken_row"), F.col("start").alias("taken_start"), F.col("end").alias("taken_end"))
-    terms = terms.join(taken, (F.col("row") == F.col("taken_row")) & (F.col("start") < F.col("taken_end"))
-                       & (F.col("taken_start") < F.col("end")), "left_anti")
-    terms = terms.select("row", F.lit(TERM).alias("kind"), "start", "end",
-                         F.when(F.col("disclosure") >= remove, "remove").otherwise("generalise").alias("action"))
-    order = F.array_position(F.array(*map(F.lit, (*KINDS, TERM))), F.col("kind"))
-    spans = (base.unionByName(terms).groupBy("row")
-             .agg(F.array_sort(F.collect_list(F.struct(order.alias("rank"), "start", "end", "kind", "action"))).alias("spans")))
+    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("body"))
+    terms = saved(revealing_terms(texts, entities, min_texts, generalise)
+                  .groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing")
+    holding = saved(likely_matches(texts.select("body", F.explode(_distinct_words(F.col("text"))).alias("term")), terms, "term")
+                    .join(terms, "term", "left_semi").select("body").distinct(), "holding")
+
+    def listed(kind: Column, action: Column) -> Column:
+        order = F.array_position(F.array(*map(F.lit, KINDS)), kind)
+        spans = F.array_sort(F.collect_list(F.struct(order.alias("rank"), "start", "end", kind.alias("kind"), action.alias("action"))))
+        return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].cast("long").alias("start"),
+                                                     s["end"].cast("long").alias("end"), s["action"].alias("action")))
+
+    # Equal texts share their terms, which are therefore found once and joined to every row.
+    of_text = saved(_placed_words(texts, entities, holding).where("not hidden").join(terms, "term").groupBy("body")
+                    .agg(listed(F.lit(TERM), F.when(F.col("disclosure") >= remove, "remove").otherwise("generalise")).alias("terms")), "of_text")
+    of_row = entities.where("kind is not null").groupBy("row").agg(listed(F.col("kind"), F.lit("replace")).alias("base"))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,action:string>>")
-    return (entities.select("row", "doc_id", "body").distinct().join(spans, "row", "left")
-            .select("doc_id", "body", F.coalesce(F.transform("spans", lambda s: F.struct(
-                s["kind"].alias("kind"), s["start"].cast("long").alias("start"), s["end"].cast("long").alias("end"),
-                s["action"].alias("action"))), none).alias("spans")))
+    return (entities.select("row", "doc_id", "body").distinct().join(of_row, "row", "left").join(of_text, "body", "left")
+            .select("doc_id", "body", F.concat(F.coalesce("base", none), F.coalesce("terms", none)).alias("spans")))
 
 
 def sanitised_text(text: Column, spans: Column) -> Column:
