@@ -29,9 +29,10 @@ _PATTERNS = {
 #: Every match of a kind has this text in it, which is quick to look for.
 _MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-_WORD = r"\p{L}{4,}+"
+#: Names may be short and codes hold digits; how common a word is decides, not its form.
+_WORD = r"[\p{L}\p{M}\p{N}]++"
 #: A text cut behind each of its words; the end of the text closes the last part.
-_UP_TO_WORD = r"(?s).*?(?:\p{L}{4,}+|\z)"
+_UP_TO_WORD = rf"(?s).*?(?:{_WORD}|\z)"
 
 
 def _is_entity(kind: Column, value: Column) -> Column:
@@ -77,11 +78,12 @@ def _distinct_words(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lower))
 
 
-def _placed_words(texts: DataFrame, entities: DataFrame, wanted: DataFrame) -> DataFrame:
+def _placed_words(texts: DataFrame, entities: DataFrame, wanted: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """Every word of the texts whose ``body`` is ``wanted``, once for equal texts.
 
     Returns ``body``, ``copies`` of the text, ``term``, ``start``, ``end`` and ``hidden``,
-    which tells words that an entity covers at least in part.
+    which tells words that an entity covers at least in part. With ``terms``, most other
+    words are left out.
     """
     once = (likely_matches(texts, wanted, "body").groupBy("body").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
             .join(wanted, "body", "left_semi"))
@@ -90,6 +92,8 @@ def _placed_words(texts: DataFrame, entities: DataFrame, wanted: DataFrame) -> D
              .withColumn("word", F.regexp_extract("part", rf"{_WORD}\z", 0)).where("word != ''")
              .select("body", "copies", F.lower("word").alias("term"), (F.col("end") - F.length("word")).alias("start"), "end",
                      (F.col("end") - 1).alias("place")))
+    if terms is not None:
+        words = likely_matches(words, terms, "term")
     covers = entities.where("kind is not null").select("body", "start", "end", F.col("start").alias("place")).distinct()
     # Of the entities that start before a word ends, one reaches into the word if the furthest does.
     furthest = F.max(F.when(F.col("term").isNull(), F.col("end"))).over(Window.partitionBy("body").orderBy("place"))
@@ -159,7 +163,7 @@ def find_disclosures(docs: DataFrame, generalise: float = 0.8, remove: float = 0
                                                      s["end"].cast("long").alias("end"), s["action"].alias("action")))
 
     # Equal texts share their terms, which are therefore found once and joined to every row.
-    of_text = saved(_placed_words(texts, entities, holding).where("not hidden").join(terms, "term").groupBy("body")
+    of_text = saved(_placed_words(texts, entities, holding, terms).where("not hidden").join(terms, "term").groupBy("body")
                     .agg(listed(F.lit(TERM), F.when(F.col("disclosure") >= remove, "remove").otherwise("generalise")).alias("terms")), "of_text")
     of_row = entities.where("kind is not null").groupBy("row").agg(listed(F.col("kind"), F.lit("replace")).alias("base"))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,action:string>>")

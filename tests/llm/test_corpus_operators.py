@@ -178,12 +178,22 @@ def test_terms_are_hidden_wherever_they_stand(spark):
     """Names and numbers are made up for the test."""
     filler = "plain words " * 20
     texts = [f"Zorblatt {i} {filler} reach +49 170 5550100 or quux@example.org" for i in range(5)]
-    texts += ["seen with zorblatt, and ZORBLATT again", "quux@example.org", f"nothing {filler}"] + [f"{filler} {i} reach example" for i in range(40)]
+    texts += ["seen with zorblatt, and ZORBLATT again", "quux@example.org", f"nothing {filler}"] + [f"{filler} {i} reach or example" for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"] for r in disclosure.find_disclosures(docs).collect()}
     assert got == {i: ["Zorblatt"] if i < 5 else ["zorblatt", "ZORBLATT"] if i == 5 else [] for i in range(len(texts))}
 
 
+def test_short_names_and_codes_reveal_too(spark):
+    """Names and numbers are made up for the test."""
+    texts = [f"ask {name} on {number} today" for name, number in
+             (("Kim", "+49 170 5550100"), ("R2D2", "+49 170 5550101"), ("김", "+49 170 5550102"), ("हिंदी", "+49 170 5550103")) for _ in range(4)]
+    texts = [f"{text} {'so ' * i}" for i, text in enumerate(texts)] + [f"ask so on today {i % 7}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"] for r in disclosure.find_disclosures(docs).collect()}
+    assert got == {i: [text.split()[1]] if i < 16 else [] for i, text in enumerate(texts)}
+
+
 def test_benchmark_passages(docs, rows, spark, no_docs):
     texts = {i: t or "" for i, t, *_ in rows}
     source = WORDS.findall(texts[30])
