@@ -30,9 +30,14 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group with a similarity of 0.8 over runs of five words."""
-    groups = set_join.near_duplicates(docs, n=5, percent=80)
-    return without_documents(docs, groups.where("component_id != doc_id"))
+    """One document of every group with a similarity of 0.8 over runs of five words: the
+    one with the smallest id. Rows count singly, so ids may be missing or repeated."""
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = set_join.near_duplicates(rows, n=5, percent=80, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    members = saved(groups.join(rows.select("_row", "doc_id"), "_row"), "members")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+    dropped = saved(members.join(kept.select("first._row"), "_row", "left_anti").select("_row"), "dropped")
+    return rows.join(dropped, "_row", "left_anti").drop("_row")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from billflow.llm import bpe, contamination, disclosure, exact_dedup, language, line_dedup, passages, quality, set_join, warc
 from billflow.llm.components import connected_components
 
@@ -158,6 +159,16 @@ def test_archives_round_trip_and_reject_quoted_records(spark, tmp_path):
     assert got[3].header["warc-type"] == "revisit" and got[3].header["warc-refers-to"] == "<urn:x-record:4>"
 
 
+def test_near_copies_without_or_with_equal_ids(spark):
+    """The texts are made up for the test."""
+    base = [f"w{i}" for i in range(100)]
+    copies = lambda prefix: [" ".join([prefix + w for w in base] + [f"end{i}"]) for i in range(3)]
+    rows = [(None, t) for t in copies("a")] + [(7, t) for t in copies("b")] + list(zip((9, None, 8), copies("c"))) + [(None, None), (1, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), (r.text or "")[:1]) for r in kept) == [("1", ""), ("7", "b"), ("8", "c"), ("None", ""), ("None", "a")]
+
+
 def test_entities_and_terms_that_reveal_them(spark, no_docs):
     """Names and numbers are made up for the test."""
     texts = [f"note {i} call zorblatt on +49 170 5550100 today" for i in range(5)]
