@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from billflow.llm.storage import saved
 
-MAGIC = b"WARC/1.1\r\n"
+#: Every record starts with this and the rest of its version line.
+MAGIC = b"WARC/1."
+_VERSIONS = (b"0\r\n", b"1\r\n")
 _END = b"\r\n\r\n"
 _LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,18})[ \t]*\r$")
 
@@ -49,7 +51,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, id_co
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     target = F.regexp_replace(F.col("url"), r"[\x00-\x20\x7F]", "%20")
     record = F.concat(
-        F.lit(MAGIC.decode()),
+        F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.when(F.col("id").isNull(), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))).otherwise(urn(F.col("id")))),
         line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
@@ -65,7 +67,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, id_co
 
 def record_length(fragment: bytes) -> int | None:
     """Bytes from a record's magic to its successor's, or None if this is no record head."""
-    head = fragment.find(_END)
+    head = fragment.find(_END) if fragment.startswith(_VERSIONS) else -1
     length = _LENGTH.search(fragment, 0, head + 2) if head >= 0 else None
     return len(MAGIC) + head + len(_END) + int(length[1]) + len(_END) if length else None
 
@@ -99,6 +101,9 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield block()
                 here, at, starts, lengths = key, 0, [], []
             content = fragment.as_py()
+            # What stands before the first magic is empty in a web archive.
+            if here[1] == 0 and (at == 0 and content or at == len(MAGIC) and not content.startswith(_VERSIONS)):
+                raise ValueError(f"{here[0]} does not begin with a WARC record of version 1.0 or 1.1")
             starts.append(at - len(MAGIC))
             lengths.append(record_length(content))
             at += len(content) + len(MAGIC)
@@ -162,12 +167,13 @@ def _reachable(candidates: DataFrame) -> DataFrame:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Read the records of uncompressed WARC files.
+    """Read the records of uncompressed WARC files of version 1.0 or 1.1.
 
     Returns one row per record: ``file``, ``offset``, ``header`` (map with lower-case
     names), ``content`` (the record's block) and, where the block is an HTTP message,
     its ``http_header`` and ``payload``. Text that merely looks like a record inside a
-    payload stays payload. Bytes after a broken length belong to no record.
+    payload stays payload. Bytes after a broken length belong to no record. A file that
+    is not empty and does not begin with a record raises an error.
     """
     source = spark.read.option("lineSep", MAGIC.decode()).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),

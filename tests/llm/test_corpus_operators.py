@@ -159,6 +159,18 @@ def test_archives_round_trip_and_reject_quoted_records(spark, tmp_path):
     assert got[3].header["warc-type"] == "revisit" and got[3].header["warc-refers-to"] == "<urn:x-record:4>"
 
 
+def test_archives_of_version_1_0_and_other_files(spark, tmp_path):
+    """The records are made up for the test."""
+    record = lambda version, body: b"WARC/%s\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (version, len(body), body)
+    bodies = [b"one", b"quotes WARC/1.0\r\nand WARC/1.x", b"", b"last"]
+    (tmp_path / "old.warc").write_bytes(b"".join(record(v, b) for v, b in zip((b"1.0", b"1.0", b"1.1", b"1.0"), bodies)))
+    got = warc.read_warc(spark, str(tmp_path / "old.warc")).orderBy("offset").collect()
+    assert [bytes(r.content) for r in got] == bodies
+    (tmp_path / "other.warc").write_bytes(b"no archive")
+    with pytest.raises(Exception, match="does not begin with a WARC record"):
+        warc.read_warc(spark, str(tmp_path / "other.warc")).count()
+
+
 def test_near_copies_without_or_with_equal_ids(spark):
     """The texts are made up for the test."""
     base = [f"w{i}" for i in range(100)]
