@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billflow.llm import bpe, contamination, disclosure, exact_dedup, language, line_dedup, passages, quality, set_join, warc
+from billflow.llm import (bpe, contamination, disclosure, exact_dedup, language, lexical_search, line_dedup, passages, quality, set_join,
+                          token_counts, warc)
 from billflow.session import fresh_workspace
 
 
@@ -102,3 +103,16 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     report = contamination.contamination_report(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
     return report.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                          _text_sha256(F.array_join("item_ids", ",")).alias("items_sha256"), "contaminated")
+
+
+def ranked_benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), k=10)
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size and token count of every document, and whether it exceeds 512 tokens."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, bpe.tokenizer_definition()).select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > 512).alias("over_limit"))
