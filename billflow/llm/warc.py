@@ -23,6 +23,8 @@ from billflow.llm.storage import saved
 MAGIC = b"WARC/1."
 _VERSIONS = (b"0\r\n", b"1\r\n")
 _END = b"\r\n\r\n"
+#: File blocks up to which a small row for each goes to every task; beyond, fragments are shuffled.
+BROADCAST_BLOCKS = 200_000
 _LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,18})[ \t]*\r$")
 
 
@@ -151,19 +153,37 @@ def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def _reachable(candidates: DataFrame) -> DataFrame:
     """Chain entries into blocks that can be reached from the start of their file."""
-    steps = saved(candidates.select("file", F.col("start").alias("entry"), F.col("leaves").alias("to"))
-                  .join(candidates.select("file", F.col("leaves").alias("entry")).union(
-                      candidates.select("file", F.lit(0).cast("long"))).distinct(), ["file", "entry"], "left_semi"), "steps")
-    reached, known = steps.where("entry = 0").select("file", "entry"), 0
-    while True:
-        ahead = reached.join(steps, ["file", "entry"]).select("file", F.col("to").alias("entry"))
-        reached = saved(reached.union(ahead.join(steps, ["file", "entry"], "left_semi")).distinct(), "reached")
-        if (count := reached.count()) == known:
-            return reached
-        known = count
+    entries = (candidates.select("file", F.col("start").alias("entry"), F.col("leaves").alias("to"))
+               .join(candidates.select("file", F.col("leaves").alias("entry")).union(
+                   candidates.select("file", F.lit(0).cast("long"))).distinct(), ["file", "entry"], "left_semi"))
+    entries = saved(entries, "entries")
+    reached = entries.where("entry = 0").select("file", "entry")
+    steps = saved(entries.join(entries.select("file", F.col("entry").alias("to")), ["file", "to"], "left_semi"), "steps")
+    while not steps.isEmpty():
+        # All entries within so many steps are known; as many again lie one doubled step ahead.
+        reached = saved(reached.union(reached.join(steps, ["file", "entry"]).select("file", "to")), "reached")
         further = steps.select("file", F.col("entry").alias("to"), F.col("to").alias("beyond"))
-        steps = saved(steps.join(further, ["file", "to"], "left")
-                      .select("file", "entry", F.coalesce("beyond", "to").alias("to")).union(steps).distinct(), "steps")
+        steps = saved(steps.join(further, ["file", "to"]).select("file", "entry", F.col("beyond").alias("to")), "steps")
+    return reached
+
+
+def _fragments(spark: SparkSession, path: str) -> DataFrame:
+    """The archive cut at every record magic, with the file block that a task reads.
+
+    Spark derives the blocks from the settings of the session that opened the files and
+    from the cores present. A session of its own fixes both, so that repeated reads cut the
+    files alike, whatever the cluster gains or loses in between.
+    """
+    fixed = spark.newSession()
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        fixed.conf.set(name, spark.conf.get(name))
+    cores = str(spark.sparkContext.defaultParallelism)
+    fixed.conf.set("spark.sql.files.minPartitionNum", spark.conf.get("spark.sql.files.minPartitionNum", None) or cores)
+    # The union puts the rows back into the caller's session.
+    opened = fixed.read.option("lineSep", MAGIC.decode()).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").cast("binary").alias("fragment"))
+    return spark.createDataFrame([], opened.schema).union(opened)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -175,9 +195,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     payload stays payload. Bytes after a broken length belong to no record. A file that
     is not empty and does not begin with a record raises an error.
     """
-    source = spark.read.option("lineSep", MAGIC.decode()).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").cast("binary").alias("fragment"))
+    source = _fragments(spark, path)
     found = saved(source.mapInArrow(_candidates, "file string, block long, bytes long, start long, leaves long, last long"),
                   "candidates")
     in_file = Window.partitionBy("file").orderBy("block")
@@ -191,9 +209,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     borders = saved(blocks.join(entries, ["file", "block"], "left")
                     .withColumn("opened", F.last("last", ignorenulls=True).over(before))
                     .select("file", "block", "offset", F.col("start").alias("entry"), "opened"), "borders")
-    # One row per block that a task reads, so the table stays small beside the archive.
-    pieces = (source.join(F.broadcast(borders), ["file", "block"])
-              .select("file", "block", "offset", "entry", "opened", "fragment")
+    if borders.count() <= BROADCAST_BLOCKS:
+        placed = source.join(F.broadcast(borders), ["file", "block"], "left")
+    else:
+        numbered = source.withColumn("n", F.monotonically_increasing_id())
+        placed = (numbered.join(borders, ["file", "block"], "left").repartition("file", "block")
+                  .sortWithinPartitions("file", "block", "n"))
+    offset = F.when(F.col("offset").isNull(), F.raise_error(F.lit("the archive changed while it was read"))).otherwise(F.col("offset"))
+    pieces = (placed.select("file", "block", offset.alias("offset"), "entry", "opened", "fragment")
               .mapInArrow(_pieces, "file string, record long, at long, content binary, whole boolean"))
     return _parsed(pieces)
 
