@@ -30,6 +30,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 #: Encoded words a task remembers, and the longest word worth remembering.
 CACHED_WORDS, CACHED_LENGTH = 400_000, 48
 _BLOCK = 1_000_000
+#: Higher than the rank of any merge.
+_NEVER = 1 << 31
 #: For texts in Latin letters the same split with plain character ranges, which is faster.
 _LETTERS, _LATIN = r"A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", \
     r"\t\n\r\x20-\x7e\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f"
@@ -85,27 +87,25 @@ class BpeTokenizer(BpeDecoder):
         self.adjacent: dict[int, bool] = {}
 
     def _build_merges(self, merges: list[list[str]], plain) -> None:
-        """Ranks by token pair, and per token the outer edges of its merge tree.
+        """Ranks by token pair, and per token the two tokens merged into it and the rank.
 
-        An edge lists (token, rank of the merge that uses it up) from the token itself
-        inwards. Tokens that no encoding can contain leave the vocabulary.
+        The first parts of a token, of that part and so on are its left edge, the second
+        parts its right edge. Tokens that no encoding can contain leave the vocabulary.
         """
-        never = len(merges)
         self.ranks: dict[int, int] = {}
-        made = {i: -1 for token, i in self.ids.items() if len(token) == 1}
-        self.left = {i: [(i, never)] for i in made}
-        self.right = {i: [(i, never)] for i in made}
+        size = max(self.ids.values(), default=-1) + 1
+        self.first, self.second, self.made = ([-1] * size for _ in range(3))
+        found = {i for token, i in self.ids.items() if len(token) == 1}
         for rank, (a, b) in enumerate(merges):
             a, b = plain(a), plain(b)
             first, second, whole = self.ids[a], self.ids[b], self.ids[a + b]
             self.ranks.setdefault(first << 32 | second, rank)
-            if first not in made or second not in made or whole in made:
+            if first not in found or second not in found or whole in found:
                 continue
             if self._stays_apart(first, second, below=rank):
-                made[whole] = rank
-                self.left[whole] = [(whole, never), (first, rank), *self.left[first][1:]]
-                self.right[whole] = [(whole, never), (second, rank), *self.right[second][1:]]
-        self.ids = {token: i for token, i in self.ids.items() if i in made}
+                found.add(whole)
+                self.first[whole], self.second[whole], self.made[whole] = first, second, rank
+        self.ids = {token: i for token, i in self.ids.items() if i in found}
 
     def _stays_apart(self, first: int, second: int, below: int) -> bool:
         """No merge of a rank under ``below`` joins bytes of two neighbouring tokens.
@@ -113,18 +113,23 @@ class BpeTokenizer(BpeDecoder):
         Such a merge needs a token on the right edge of one and on the left edge of the
         other, both not yet used up; among equal pairs the leftmost merges first.
         """
-        ranks = self.ranks
-        for x, x_used in self.right[first]:
-            for y, y_used in self.left[second]:
+        ranks, made, y, y_used, edge = self.ranks, self.made, second, _NEVER, []
+        while y >= 0:
+            edge.append((y, y_used))
+            y, y_used = self.first[y], made[y]
+        x, x_used = first, _NEVER
+        while x >= 0:
+            for y, y_used in edge:
                 rank = ranks.get(x << 32 | y, below)
                 if rank < below and rank < x_used and rank <= y_used:
                     return False
+            x, x_used = self.second[x], made[x]
         return True
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Encodings of distinct words, visited as a depth-first walk of their trie."""
-        endings, tokens, adjacent, never = self.endings, self.tokens, self.adjacent, len(self.ranks) + 1
-        if len(adjacent) > 1_000_000:
+        endings, tokens, adjacent = self.endings, self.tokens, self.adjacent
+        if len(adjacent) > 300_000:
             adjacent.clear()
         out, previous, last = {}, b"", [-1]
         for text, word in sorted([(w.encode(), w) for w in words]):
@@ -143,7 +148,7 @@ class BpeTokenizer(BpeDecoder):
                         pair = last[start] << 32 | token
                         fits = adjacent.get(pair)
                         if fits is None:
-                            fits = adjacent[pair] = self._stays_apart(last[start], token, never)
+                            fits = adjacent[pair] = self._stays_apart(last[start], token, _NEVER)
                         if not fits:
                             continue
                     last.append(token)
