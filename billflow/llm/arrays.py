@@ -154,4 +154,4 @@ def summed_vectors(frame: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pydict({"vector": [vector_of(batches).astype(np.int64).tobytes()]})
 
     parts = frame.mapInArrow(frees_memory(task), "vector binary").rdd.map(lambda r: np.frombuffer(bytes(r.vector), dtype=np.int64))
-    return parts.treeAggregate(np.zeros(size, dtype=np.int64), np.add, np.add)
+    return parts.treeAggregate(np.zeros(size, dtype=np.int64), np.add, np.add, depth=4)

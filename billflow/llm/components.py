@@ -11,7 +11,8 @@ from billflow.llm.storage import saved
 def _pull_to_smallest(pairs: DataFrame) -> DataFrame:
     """Add to every (node, near) pair the smallest of the node and all its near ones."""
     smallest = pairs.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
-    return pairs.join(smallest, "node")
+    # Joined from a table, not from the aggregation, so that Spark can split a node with very many neighbours.
+    return pairs.join(saved(smallest, "smallest"), "node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,8 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges are redirected towards smaller nodes in alternating steps until every
     component is a star around its smallest node, which takes few steps even for long
-    chains. No node's neighbours are ever gathered in one place. Self-loops and
-    repeated edges are harmless; without edges the result is empty.
+    chains. Self-loops and repeated edges are harmless; without edges the result is empty.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct()
     links, before = saved(links, "links"), None

@@ -102,9 +102,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 .join(repeated, "fingerprint", "left_semi")
                 .groupBy("body").agg(F.count("*").alias("copies")).where("copies > 1")
                 .select(F.sha2("body", 256).alias("text_sha256")))
-    groups = (prints.join(verified, "text_sha256", "left_semi")
+    groups = (prints.join(saved(verified, "verified"), "text_sha256", "left_semi")
               .groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
                                           F.count("*").alias("group_size")))
+    # Joined from a table, not from the aggregation, so that Spark can split a text with very many copies.
+    groups = saved(groups, "groups")
     return prints.join(groups, "text_sha256", "left").select(
         "doc_id",
         F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),

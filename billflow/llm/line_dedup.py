@@ -120,7 +120,8 @@ def repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False
                 .groupBy("line").agg((F.sum("n_docs") - F.coalesce(F.sum("cut"), F.lit(0))).alias("n_docs"),
                                      F.min(F.struct("first_row", "first_position")).alias("first"))
                 .where(F.col("n_docs") >= min_docs))
-    dropped = lines.join(frequent, "line")
+    # Joined from a table, not from the aggregation, so that Spark can split a very common line.
+    dropped = lines.join(saved(frequent, "frequent_lines"), "line")
     if keep_first:
         dropped = dropped.where(~((F.col("row") == F.col("first.first_row"))
                                   & (F.col("position") == F.col("first.first_position"))))

@@ -168,14 +168,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     lower-cased; a text of fewer than ``n`` words is one run. Returns one row per input
     row: ``doc_id``, ``n_shingles``, ``component_id``, the smallest id of the group, and
     ``body``, a fingerprint of the text that tells rows of equal id apart.
-    Null and empty texts are linked with nothing. Rows without id take part only through
-    a document of the same set that has one.
+    Null and empty texts are linked with nothing. Rows without an id link others too; a
+    group in which no row has one has no ``component_id``.
     """
     context, small = docs.sparkSession.sparkContext, small_limit(percent)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("body"))
     profile = saved(texts.mapInArrow(frees_memory(_profile(n, small)), "doc_id long, body long, node long, size long, subsets array<long>"), "profile")
-    sets = profile.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("size").alias("size"))
+    sets = profile.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("body").alias("first_body"), F.min("size").alias("size"))
     sets = saved(sets, "sets")
 
     # Small sets: one that lacks a single n-gram of another.
@@ -212,8 +212,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
              .select("gram", "node", F.least("chunk", "with").alias("i"), F.greatest("chunk", "with").alias("j")))
 
     needed = pairs.select("node").union(pairs.select("other")).union(members.where("long").select("node")).distinct()
-    needed = saved(sets.join(needed, "node").select("node", F.col("first_id").alias("doc_id")), "needed")
-    grams = saved(likely_matches(texts, needed, "doc_id").join(needed, "doc_id").select("node", "text").mapInArrow(frees_memory(_wanted_sets(n)), "node long, grams array<long>")
+    # A set is fetched from its document of the smallest id, or by its text where none has an id.
+    source = lambda doc_id, body: F.xxhash64(doc_id, F.when(F.col(doc_id).isNull(), F.col(body))).alias("source")
+    needed = saved(sets.join(needed, "node").select("node", source("first_id", "first_body")), "needed")
+    sources = texts.select("text", source("doc_id", "body"))
+    grams = saved(likely_matches(sources, needed, "source").join(needed, "source").select("node", "text").mapInArrow(frees_memory(_wanted_sets(n)), "node long, grams array<long>")
                   .dropDuplicates(["node"]), "grams")
     shared = F.size(F.array_intersect("grams", "other_grams"))
     pair_links = (pairs.join(grams, "node").join(grams.select(F.col("node").alias("other"), F.col("grams").alias("other_grams")), "other")
@@ -238,4 +241,4 @@ def _smallest_ids(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """The smallest document id for every set, over its whole group."""
     labelled = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return labelled.join(smallest, "component").select("node", "component_id")
+    return labelled.join(saved(smallest, "smallest_ids"), "component").select("node", "component_id")

@@ -100,6 +100,15 @@ def test_near_duplicates(docs, rows, no_docs, n, percent):
     assert set_join.near_duplicates(no_docs, n, percent).count() == 0
 
 
+def test_a_row_without_id_links_others(spark):
+    """The texts are made up for the test: only the middle one is near to both others."""
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words), " ".join(words[:185]), " ".join(words[:170])]
+    docs = spark.createDataFrame(list(zip((1, None, 3), texts)), "doc_id long, text string")
+    assert [r.component_id for r in set_join.near_duplicates(docs, 4, 92).collect()] == [1, 1, 1]
+    assert [r.component_id for r in set_join.near_duplicates(docs.where("doc_id > 0"), 4, 92).orderBy("doc_id").collect()] == [1, 3]
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(200)] + [(1000, 1001), (5, 5)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
@@ -139,8 +148,11 @@ def test_repeated_lines(spark, no_docs, keep_first):
     assert line_dedup.repeated_lines(no_docs).count() == 0
 
 
-def test_archives_round_trip_and_reject_quoted_records(spark, tmp_path):
-    """Payloads made up for the test quote whole archive records."""
+@pytest.mark.parametrize("small_blocks", [200_000, 0])
+def test_archives_round_trip_and_reject_quoted_records(spark, tmp_path, monkeypatch, small_blocks):
+    """Payloads made up for the test quote whole archive records. Spark's settings would cut
+    the files differently once the records are fetched."""
+    monkeypatch.setattr(warc, "BROADCAST_BLOCKS", small_blocks)
     quoted = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
     long = "x" * 1500
     pages = [(1, "http://a/\r\nx", quoted * 30), (2, None, None), (3, "http://b/", long), (4, "http://c/", long),
@@ -150,9 +162,9 @@ def test_archives_round_trip_and_reject_quoted_records(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")  # records then cross block borders
     try:
         records = warc.read_warc(spark, str(tmp_path / "a")).withColumn("id", warc.record_id(F.col("header")["warc-record-id"]))
-        got = {r.id: r for r in records.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {r.id: r for r in records.collect()}
     assert sorted(got) == [1, 2, 3, 4, 5, 6, 7]
     for page_id, _, html in pages:
         assert bytes(got[page_id].payload) == (b"" if page_id == 3 else (html or "").encode())
