@@ -2,10 +2,10 @@
 
 from billflow.functions.calendar import (attributed_date, attribution_month, days_left,
                                          shift_month)
-from billflow.functions.numeric import decimal_ratio, text_to_int
+from billflow.functions.numeric import decimal_ratio
 from billflow.functions.text import truncate_text
 from billflow.functions.timing import elapsed_seconds, instant_lit, lookback
 
 __all__ = ["attributed_date", "attribution_month", "days_left", "shift_month",
-           "decimal_ratio", "text_to_int", "truncate_text", "elapsed_seconds",
+           "decimal_ratio", "truncate_text", "elapsed_seconds",
            "instant_lit", "lookback"]

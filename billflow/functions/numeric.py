@@ -1,4 +1,4 @@
-"""Exact decimal arithmetic and numeric text parsing."""
+"""Exact decimal arithmetic."""
 
 from __future__ import annotations
 
@@ -21,7 +21,3 @@ def decimal_ratio(total: Column, count: Column, precision: int = 20, scale: int
     quotient = F.try_divide(total, divisor) if safe else total / divisor
     return quotient.cast(T.DecimalType(precision, scale))
 
-
-def text_to_int(text: Column) -> Column:
-    """Integer value of numeric text such as a month or a year."""
-    return text.cast(T.IntegerType())

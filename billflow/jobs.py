@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
+import logging
 import sys
 from collections.abc import Callable
 
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billflow.functions.timing import utc_instant
-from billflow.loads.framework import Framework
+from billflow.loads.framework import Framework, runs_report
 from billflow.loads.raw import snapshot_sources
 from billflow.loads.registry import TARGETS, default_registry
-from billflow.loads.runner import (job_loads, outcomes_frame, raise_for_failures, restart_job,
-                                    run_load)
+from billflow.loads.runner import (LoadBatchFailed, job_loads, outcomes_frame, raise_for_failures,
+                                    restart_job, run_load)
 from billflow.loads.warehouse import TableName
 from billflow.operators.conform import add_audit_columns, conform_schema
 from billflow.plans import billing, control as ctl, profiling, runlog
@@ -38,12 +39,14 @@ from billflow.sources.staging import read_snapshot, snapshot_path, stage_snapsho
 from billflow.sources.tables import SourceTables
 
 # Default instants of the log reports, so that their results are reproducible.
-RECENT_FAILURES_NOW = "2025-06-30T12:00:00Z"
+VALIDATION_NOW = "2025-06-30T12:00:00Z"
 STALE_ATTEMPTS_NOW = "2025-12-31T23:59:59Z"
 # Default instant of the backlog report: the end of the extracts' last year.
 BACKLOG_NOW = "2025-12-31T23:59:59Z"
 RUN_BY = "billflow"
 
+log = logging.getLogger(__name__)
+
 
 def _tables(spark: SparkSession, root: str) -> SourceTables:
     apply_required_conf(spark)
@@ -198,9 +201,10 @@ def recent_attempts(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return runlog.recent_attempts(_log(spark, root), n)
 
 
-def recent_failures(spark: SparkSession, root: str, now: dt.datetime | str = RECENT_FAILURES_NOW,
+def recent_failures(spark: SparkSession, root: str, now: dt.datetime | str | None = None,
                     window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    """Failed attempts started within ``window`` before ``now``, and whether the check passes."""
+    """Failed attempts started within ``window`` before ``now`` (default: the latest start in
+    the log), and whether the check passes."""
     return runlog.recent_failures(_log(spark, root), now, window)
 
 
@@ -382,6 +386,43 @@ def daily_billing_load(spark: SparkSession, root: str, job_name: str = ctl.BILLI
     return outcomes_frame(spark, outcomes)
 
 
+def deployed_daily_run(spark: SparkSession, root: str, deployment: str, run_id: str | None = None,
+                       job_name: str = ctl.BILLING_JOB, run_by: str = RUN_BY, now: dt.datetime | str | None = None,
+                       catalog: str = ctl.DEFAULT_CATALOG, schema: str = ctl.DEFAULT_SCHEMA) -> DataFrame:
+    """One scheduled run of the daily job in the lasting deployment at ``deployment``.
+
+    A new deployment starts with the control table and the run log under ``root``. What
+    is missing is set up, then the job's loads run; per-load outcomes. Raises
+    ``LoadBatchFailed`` after all loads if any of them failed.
+    """
+    apply_required_conf(spark)
+    instant = _now(now)
+    fw = Framework.deployment(spark, deployment, catalog, schema)
+    if not fw.warehouse.exists(fw.control_name):
+        fw.attach_existing(f"{root.rstrip('/')}/load_control.parquet", f"{root.rstrip('/')}/load_log.parquet")
+    outcomes = fw.run_daily(_tables(spark, root), run_id or _run_id(instant), instant, job_name, run_by, clock=lambda: _now(now))
+    raise_for_failures(outcomes)
+    return outcomes_frame(spark, outcomes)
+
+
+def standing_daily_job(spark: SparkSession, root: str, deployment: str | None = None, run_ids: tuple[str, ...] = ("day_1", "day_2"),
+                       job_name: str = ctl.BILLING_JOB, now: dt.datetime | str | None = None,
+                       catalog: str = ctl.DEFAULT_CATALOG, schema: str = ctl.DEFAULT_SCHEMA) -> DataFrame:
+    """Successive scheduled runs on lasting tables, and what they left behind.
+
+    Every run opens the deployment anew and knows nothing but its folder. Returns, read from
+    the deployment afterwards, one row per run and active load: the logged outcome and how
+    many rows of the target carry the run's id.
+    """
+    deployment = deployment or fresh_workspace(spark, "deployment")
+    for run_id in run_ids:
+        try:
+            deployed_daily_run(spark, root, deployment, run_id, job_name, now=now, catalog=catalog, schema=schema)
+        except LoadBatchFailed as exc:
+            log.warning("run %s: %s", run_id, exc)  # the next day's run starts all the same
+    return runs_report(Framework.deployment(spark, deployment, catalog, schema), list(run_ids), job_name)
+
+
 def batch_restart(spark: SparkSession, root: str, job_name: str = ctl.BILLING_JOB,
                   run_id: str | None = None, now: dt.datetime | str | None = None) -> DataFrame:
     """Rerun the loads of a run that did not succeed in it (default: the job's latest run)."""
@@ -421,7 +462,7 @@ def source_snapshot_load(spark: SparkSession, root: str, run_id: str | None = No
 
 
 def post_load_validation(spark: SparkSession, root: str,
-                         now: dt.datetime | str = RECENT_FAILURES_NOW) -> DataFrame:
+                         now: dt.datetime | str = VALIDATION_NOW) -> DataFrame:
     """Load both targets, then report the post-load checks."""
     instant = _now(now)
     fw = _framework(spark, root, "validate")
@@ -518,7 +559,11 @@ def main(argv: list[str] | None = None) -> int:
     fn = JOBS[args[0]]
     kwargs = _job_kwargs(fn, args[2:])
     spark = build_session()
-    result = fn(spark, args[1], **kwargs)
+    try:
+        result = fn(spark, args[1], **kwargs)
+    except LoadBatchFailed as exc:
+        print(exc)
+        return 1
     result.show(50, truncate=False)
     if args[0] in ("daily_billing_load", "batch_restart", "source_snapshot_load") and \
             result.where(F.col("state") != "SUCCEEDED").count():

@@ -10,6 +10,7 @@ checks.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,15 +41,26 @@ class Framework:
     """Tables and operations of the framework in ``catalog.schema``."""
 
     def __init__(self, spark: SparkSession, root: str, catalog: str = ctl.DEFAULT_CATALOG,
-                 schema: str = ctl.DEFAULT_SCHEMA, database_prefix: str = ""):
+                 schema: str = ctl.DEFAULT_SCHEMA, database_prefix: str = "", lasting: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog, self.schema = catalog, schema
-        self.warehouse = Warehouse(spark, self.root, database_prefix)
+        self.warehouse = Warehouse(spark, self.root, database_prefix, lasting)
         self.control_name = TableName(catalog, schema, CONTROL_TABLE)
         self.runlog = RunLog(self.warehouse, TableName(catalog, schema, LOG_TABLE))
         self.staging_root = f"{self.root}/staging"
 
+    @classmethod
+    def deployment(cls, spark: SparkSession, root: str, catalog: str = ctl.DEFAULT_CATALOG,
+                   schema: str = ctl.DEFAULT_SCHEMA) -> "Framework":
+        """The lasting deployment in the folder ``root``, new or from an earlier process.
+
+        Its tables and log are recorded in the folder itself, so the folder is all that a
+        later run needs to know.
+        """
+        tag = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+        return cls(spark, root, catalog, schema, database_prefix=f"d_{tag}_", lasting=True)
+
     def target(self, query_key: str) -> TableName:
         """The default target table of a registered query in this catalog and schema."""
         return TableName(self.catalog, self.schema, TARGETS[query_key].table)
@@ -189,3 +201,27 @@ class Framework:
                                    definition.schema.names, key="service_id")
             report = checks if report is None else report.unionByName(checks)
         return report.unionByName(log_checks(self.runlog.attempts(), now))
+
+
+def runs_report(fw: Framework, run_ids: Sequence[str], job_name: str = ctl.BILLING_JOB) -> DataFrame:
+    """Per run and active load of the job: run_id, load_id, target, state, rows_written of the
+    run's latest attempt, and target_rows, the rows now in the target that the run wrote."""
+    loads = job_loads(fw.control(), job_name)
+    names = {r["load_id"]: TableName(r["target_catalog"], r["target_schema"], r["target_table"]) for r in loads}
+    written = None
+    for name in dict.fromkeys(names.values()):
+        if fw.warehouse.exists(name):
+            counts = (fw.warehouse.read(name).where(F.col("_run_id").isin(*run_ids)).groupBy(F.col("_run_id").alias("run_id"))
+                      .agg(F.count("*").alias("target_rows")).withColumn("target", F.lit(name.full)))
+            written = counts if written is None else written.union(counts)
+    wanted = fw.spark.createDataFrame([(run, load_id, name.full) for run in run_ids for load_id, name in names.items()],
+                                      "run_id string, load_id bigint, target string")
+    attempts = (fw.runlog.attempts().where(F.col("run_id").isin(*run_ids)).groupBy("run_id", "load_id")
+                .agg(F.max(F.struct("log_id", "state", "rows_written")).alias("a")))
+    report = wanted.join(attempts, ["run_id", "load_id"], "left")
+    if written is not None:
+        report = report.join(written, ["run_id", "target"], "left")
+    else:
+        report = report.withColumn("target_rows", F.lit(0))
+    return report.select("run_id", "load_id", "target", "a.state", F.when(F.col("a.state") == "SUCCEEDED", F.col("a.rows_written")).alias("rows_written"),
+                         F.coalesce("target_rows", F.lit(0)).cast("long").alias("target_rows"))

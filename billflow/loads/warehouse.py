@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from billflow.loads.table_registry import TableRegistry
 from billflow.operators.conform import apply_defaults, conform_schema, enforce_not_null
 
 REQUIRED_PROPERTY = "billflow.required_columns"
@@ -56,13 +57,43 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema)
+
+
 class Warehouse:
-    """Creates, reads, replaces and appends to target tables under ``root``."""
+    """Creates, reads, replaces and appends to target tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, database_prefix: str = ""):
+    With ``lasting`` the tables are also recorded under ``root``, and those that an
+    earlier process left there are found again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database_prefix: str = "", lasting: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database_prefix = database_prefix
+        self.registry = TableRegistry(spark, self.root) if lasting else None
+        self._definitions: dict[TableName, dict] = {}
+        if self.registry:
+            self._restore()
+
+    def _restore(self) -> None:
+        """Enter the recorded tables into this session's catalog, as they are now."""
+        for row in self.registry.tables():
+            name = TableName(row.catalog, row.schema, row.table)
+            self._ensure_database(name)
+            # Drops a definition that this process may hold from before, never its files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(name)}")
+            buckets = (row.buckets, row.bucket_columns) if row.buckets else None
+            self._define(name, T.StructType.fromDDL(row.columns), row.location, row.required, buckets)
+            self._definitions[name] = row.asDict()
+
+    def _record(self, name: TableName, **changes) -> None:
+        if self.registry:
+            last = self._definitions.get(name, {"version": 0})
+            new = {**last, **changes, "version": last["version"] + 1}
+            self.registry.record(**new)
+            self._definitions[name] = new
 
     # names and locations
     def identifier(self, name: TableName) -> str:
@@ -116,7 +147,13 @@ class Warehouse:
     def _create(self, name: TableName, schema: T.StructType, location: str,
                 required: Sequence[str],
                 buckets: tuple[int, Sequence[str]] | None = None) -> None:
-        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema)
+        self._record(name, catalog=name.catalog, schema=name.schema, table=name.table, columns=_ddl(schema), location=location,
+                     required=list(required), buckets=buckets and buckets[0], bucket_columns=list(buckets[1]) if buckets else [])
+        self._define(name, schema, location, required, buckets)
+
+    def _define(self, name: TableName, schema: T.StructType, location: str, required: Sequence[str],
+                buckets: tuple[int, Sequence[str]] | None) -> None:
+        columns = _ddl(schema)
         clustered = (f" CLUSTERED BY ({', '.join(_quote(c) for c in buckets[1])}) "
                      f"INTO {int(buckets[0])} BUCKETS") if buckets else ""
         props = (f" TBLPROPERTIES ({_sql_text(REQUIRED_PROPERTY)} = "
@@ -180,6 +217,7 @@ class Warehouse:
              .option("path", location).saveAsTable(self.identifier(stage)))
             # The definition only served the write; its files stay as the table's data.
             self.spark.sql(f"DROP TABLE {self.identifier(stage)}")
+        self._record(name, location=location)
         self.spark.sql(f"ALTER TABLE {self.identifier(name)} SET LOCATION {_sql_text(location)}")
         self.spark.catalog.refreshTable(self.identifier(name).replace("`", ""))
         return int(written.get["rows"])
@@ -189,13 +227,14 @@ class Warehouse:
         """Append rows matched to the table's columns by name.
 
         Columns absent from ``df`` take their entry in ``defaults`` (for
-        instance a creation time) or are written as NULL.
+        instance a creation time) or are written as NULL, which a required column refuses.
         """
         target = self.schema(name)
         df = apply_defaults(df, defaults or {})
         ready = df.select(*[
             (F.col(f.name).cast(f.dataType) if f.name in df.columns
              else F.lit(None).cast(f.dataType)).alias(f.name) for f in target])
+        ready = enforce_not_null(ready, self.required_columns(name), name.full)
         ready.write.insertInto(self.identifier(name))
 
     def add_column(self, name: TableName, column: str, data_type: str) -> bool:
@@ -204,4 +243,5 @@ class Warehouse:
             return False
         self.spark.sql(f"ALTER TABLE {self.identifier(name)} ADD COLUMNS "
                        f"({_quote(column)} {data_type})")
+        self._record(name, columns=_ddl(self.schema(name)))
         return True

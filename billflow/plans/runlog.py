@@ -62,10 +62,16 @@ def recent_attempts(log: DataFrame, n: int = 10) -> DataFrame:
                       "rows_written", "started_at")
 
 
-def recent_failures(log: DataFrame, now: dt.datetime | str,
+def recent_failures(log: DataFrame, now: dt.datetime | str | None = None,
                     window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    """FAILED attempts started within ``window`` before ``now`` (bound included)."""
-    return recent_failure_count(log, now, window)
+    """FAILED attempts started from ``window`` before ``now`` up to ``now``, both included.
+
+    ``now`` defaults to the latest start in the log, as right after a load.
+    """
+    if now is None:
+        latest = log.agg(F.date_format(F.max("started_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")).first()[0]
+        now = latest or dt.datetime.now(dt.timezone.utc)
+    return recent_failure_count(log, now, window, until_now=True)
 
 
 def error_excerpts(log: DataFrame) -> DataFrame:
@@ -136,16 +142,16 @@ def fold_attempts(starts: DataFrame, ends: DataFrame) -> DataFrame:
 
     Events may arrive in any order; when an attempt has several end events the
     one with the latest ``ended_at`` wins (an end event without a time still
-    closes the attempt). Without an end the state is STARTED and the end fields are
-    NULL. ``duration_seconds`` is whole seconds of ``ended_at`` minus whole
+    closes the attempt, and so does one without a state, which stays NULL). Without an
+    end the state is STARTED and the end fields are NULL. ``duration_seconds`` is whole seconds of ``ended_at`` minus whole
     seconds of ``started_at``.
     """
     fields = [c for c in END_FIELDS if c not in ("log_id", "ended_at")]
     last_end = (ends.groupBy("log_id")
                 .agg(F.max(F.struct("ended_at", *fields)).alias("e"))
-                .select("log_id", "e.*"))
+                .select("log_id", "e.*", F.lit(True).alias("closed")))
     return (starts.join(last_end, "log_id", "left")
-            .withColumn("state", F.coalesce(F.col("state"), F.lit(STARTED)))
+            .withColumn("state", F.when(F.col("closed"), F.col("state")).otherwise(STARTED))
             .withColumn("duration_seconds", elapsed_seconds(F.col("started_at"),
                                                             F.col("ended_at")))
             .select(*LOG_COLUMNS))

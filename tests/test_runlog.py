@@ -38,7 +38,10 @@ def test_recent_failures_includes_the_bound(spark):
         {"log_id": 5, "load_id": 2, "state": "FAILED", "started_at": _at(-30)},
     ])
     row = runlog.recent_failures(log, NOW).first()
-    assert (row.failures, row.passed) == (3, False)
+    assert (row.failures, row.passed) == (2, False)
+    # By default up to the latest start, half an hour after NOW.
+    assert runlog.recent_failures(log).first().failures == 1
+    assert tuple(runlog.recent_failures(log.limit(0)).first()) == (0, True)
     quiet = runlog.recent_failures(log.where("state <> 'FAILED'"), NOW).first()
     assert (quiet.failures, quiet.passed) == (0, True)
 
@@ -151,3 +154,10 @@ def test_load_duration_trend_against_brute_force(spark):
             target = math.ceil(0.5 * len(ok))
             ranks = [i + 1 for i, v in enumerate(ok) if v == g.p50_success_seconds]
             assert any(abs(r - target) <= 1 for r in ranks)
+
+
+def test_an_end_event_without_a_state_keeps_its_fields(spark):
+    log = _log(spark, [{"log_id": i, "load_id": 1, "started_at": _at(9)} for i in (1, 2)])
+    ends = _log(spark, [{"log_id": 1, "load_id": 1, "started_at": _at(9), "ended_at": _at(8), "state": None, "rows_read": 5}])
+    folded = runlog.fold_attempts(log.select(*runlog.START_FIELDS), ends.select(*runlog.END_FIELDS)).orderBy("log_id").collect()
+    assert [(r.state, r.rows_read, r.duration_seconds) for r in folded] == [(None, 5, 60.0), ("STARTED", None, None)]
