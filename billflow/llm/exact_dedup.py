@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billflow.llm.arrays import frees_memory
-from billflow.llm.storage import ascii_lower, saved
+from billflow.llm.storage import ascii_lower, saved, without_matches
 
 #: Fingerprints a merged section holds on average; bounds a merging task's memory.
 SECTION_FINGERPRINTS = 250_000
@@ -121,11 +121,14 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     dropped = saved(decisions.where("not kept").select(
         F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"),
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_repeated")), "dropped")
-    marked = docs.withColumn("_body", F.sha2(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))), 256))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_body") == F.col("_sha256"))
-    kept = marked.join(dropped, same, "left_anti")
+    body = F.sha2(ascii_lower(F.coalesce(docs[text_col], F.lit(""))), 256)
+    same = docs[id_col].eqNullSafe(dropped["_id"]) & (body == dropped["_sha256"])
+    kept = without_matches(docs, dropped, id_col, "_id", same)
     repeated = dropped.where("_repeated")
     if not repeated.isEmpty():
         # Rows that share text and id went together; one of each comes back.
-        kept = kept.union(marked.join(repeated, same, "left_semi").dropDuplicates(["_body"]))
-    return kept.drop("_body")
+        same = docs[id_col].eqNullSafe(repeated["_id"]) & (body == repeated["_sha256"])
+        back = docs.join(repeated, same, "left_semi").select(body.alias("body"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+        back = back.dropDuplicates(["body"]).select("row.*")
+        kept = kept.union(back)
+    return kept

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from billflow.llm import (bpe, contamination, disclosure, exact_dedup, language, lexical_search, line_dedup, passages, quality, set_join,
                           token_counts, warc)
+from billflow.llm.storage import bound_batches
 from billflow.session import fresh_workspace
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 

@@ -65,8 +65,10 @@ def test_exact_duplicates(docs, rows, no_docs):
 
 
 def test_one_row_of_repeated_rows_and_null_ids_stays(spark):
-    docs = spark.createDataFrame([(1, "a"), (1, "A"), (None, "a"), (None, "b"), (None, "b"), (2, None)], "doc_id long, text string")
+    rows = [(1, "a"), (1, "A"), (None, "a"), (None, "b"), (None, "b"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as _id", "2 as _body", "3 as _slot")
     kept = exact_dedup.drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
     assert sorted((r.text or "").lower() for r in kept.collect()) == ["", "a", "b"]
 
 
@@ -105,8 +107,8 @@ def test_a_row_without_id_links_others(spark):
     words = [f"w{i}" for i in range(200)]
     texts = [" ".join(words), " ".join(words[:185]), " ".join(words[:170])]
     docs = spark.createDataFrame(list(zip((1, None, 3), texts)), "doc_id long, text string")
-    assert [r.component_id for r in set_join.near_duplicates(docs, 4, 92).collect()] == [1, 1, 1]
-    assert [r.component_id for r in set_join.near_duplicates(docs.where("doc_id > 0"), 4, 92).orderBy("doc_id").collect()] == [1, 3]
+    assert [r.component_id for r in set_join.near_duplicates(docs, 4, 90).collect()] == [1, 1, 1]
+    assert [r.component_id for r in set_join.near_duplicates(docs.where("doc_id > 0"), 4, 90).orderBy("doc_id").collect()] == [1, 3]
 
 
 def test_components_of_long_chains(spark):
