@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.llm import bpe, contamination, exact_dedup, quality, set_join
-from billflow.llm.storage import saved, without_documents
+from billflow.llm.storage import bound_batches, saved, without_documents
 
 #: Documents whose chance of good quality is lower are rejected.
 MIN_QUALITY = 0.3
@@ -20,6 +20,7 @@ MIN_QUALITY = 0.3
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on ``labels``, accepts."""
+    bound_batches(spark)
     model = quality.train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality.score_quality(docs, model, score_col="_quality").where(F.col("_quality") >= MIN_QUALITY).drop("_quality")
 
@@ -48,6 +49,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def with_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their ``token_ids`` (binary, see ``bpe``) and ``n_tokens``."""
+    bound_batches(spark)
     ids = bpe.encode_texts(docs.drop("n_tokens"), bpe.tokenizer_definition())
     return ids.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
