@@ -32,7 +32,7 @@ from billflow.loads.runner import (LoadBatchFailed, job_loads, outcomes_frame, r
                                     restart_job, run_load)
 from billflow.loads.warehouse import TableName
 from billflow.operators.conform import add_audit_columns, conform_schema
-from billflow.plans import billing, control as ctl, profiling, runlog
+from billflow.plans import billing, control as ctl, profiling, runlog, usage
 from billflow.session import apply_required_conf, fresh_workspace, workspace_tag
 from billflow.sources.jdbc import ParquetSource, RangeSplit
 from billflow.sources.staging import read_snapshot, snapshot_path, stage_snapshot
@@ -241,6 +241,22 @@ def load_duration_trend(spark: SparkSession, root: str) -> DataFrame:
     return runlog.load_duration_trend(_log(spark, root))
 
 
+def load_rows_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rows written by successive successful loads, to catch loads that silently shrink."""
+    return runlog.load_rows_trend(_log(spark, root))
+
+
+# usage history
+def rebuilt_peer_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Peer-group totals rebuilt from the usage history, also for groups that are not stored."""
+    return usage.rebuilt_peer_totals(_tables(spark, root))
+
+
+def review_case_file(spark: SparkSession, root: str) -> DataFrame:
+    """Address, product status, comments and stored usage for every open review."""
+    return usage.review_case_file(_tables(spark, root))
+
+
 # control table
 def control_not_null_check(spark: SparkSession, root: str) -> DataFrame:
     """Control rows with NULL in a required column; any row means a write would be refused."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from billflow.functions.text import LOG_ERROR_CHARS, SUMMARY_ERROR_CHARS, truncate_text
 from billflow.functions.timing import elapsed_seconds, lookback
+from billflow.operators.changes import with_previous
 from billflow.operators.quality import recent_failure_count
 
 STARTED, SUCCEEDED, FAILED = "STARTED", "SUCCEEDED", "FAILED"
@@ -177,3 +178,17 @@ def load_duration_trend(log: DataFrame, accuracy: int = 10000) -> DataFrame:
             .select("target_table", "week_start", "attempts", "failed",
                     (F.col("failed") / F.col("attempts")).alias("failure_rate"),
                     "p50_success_seconds", "max_success_seconds"))
+
+
+def load_rows_trend(log: DataFrame) -> DataFrame:
+    """Rows written by each successful load beside those of the load before it.
+
+    Loads are told apart by ``load_id``. ``change_ratio`` is the change over the previous
+    rows: -0.25 means a quarter fewer. NULL for a load's first success, the ratio also after
+    an empty one.
+    """
+    rows = (log.where(_is(SUCCEEDED) & F.col("rows_written").isNotNull())
+            .select("log_id", "load_id", "target_table", "run_id", "started_at", "rows_written"))
+    rows = with_previous(rows, "load_id", ["started_at", "log_id"], "rows_written", "previous_rows", F.to_date("started_at"))
+    change = F.col("rows_written") - F.col("previous_rows")
+    return rows.withColumns({"change": change, "change_ratio": F.when(F.col("previous_rows") != 0, change / F.col("previous_rows"))})

@@ -25,6 +25,8 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if isinstance(value, list):
+        return tuple(map(_norm, value))
     if isinstance(value, float):
         return round(value, 9)
     if isinstance(value, decimal.Decimal):
