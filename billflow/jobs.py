@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from billflow.functions.timing import utc_instant
 from billflow.loads.framework import Framework, runs_report
+from billflow.loads.incremental import CURRENT_USAGE, CURRENT_USAGE_SCHEMA, update_current_usage
 from billflow.loads.raw import snapshot_sources
 from billflow.loads.registry import TARGETS, default_registry
 from billflow.loads.runner import (LoadBatchFailed, job_loads, outcomes_frame, raise_for_failures,
@@ -257,6 +258,11 @@ def review_case_file(spark: SparkSession, root: str) -> DataFrame:
     return usage.review_case_file(_tables(spark, root))
 
 
+def unreviewed_usage_jumps(spark: SparkSession, root: str, factor: int = 2) -> DataFrame:
+    """Stored usage that jumped against the previous period but was never put under review."""
+    return usage.unreviewed_usage_jumps(_tables(spark, root), factor)
+
+
 # control table
 def control_not_null_check(spark: SparkSession, root: str) -> DataFrame:
     """Control rows with NULL in a required column; any row means a write would be refused."""
@@ -439,6 +445,24 @@ def standing_daily_job(spark: SparkSession, root: str, deployment: str | None =
     return runs_report(Framework.deployment(spark, deployment, catalog, schema), list(run_ids), job_name)
 
 
+def incremental_history_load(spark: SparkSession, root: str, deployment: str | None = None, newer_by: str = "recorded_at",
+                             now: dt.datetime | str | None = None) -> DataFrame:
+    """The current usage averages after merging the usage history year by year, oldest first.
+
+    Every year is a run of its own that finds the lasting table as the one before left it and
+    takes only newer rows. Running again on the same ``deployment`` merges what was recorded
+    since. Stops at the first run that fails; the next call resumes there.
+    """
+    deployment, sources, instant = deployment or fresh_workspace(spark, "usage"), _tables(spark, root), _now(now)
+    years = sorted(r[0] for r in sources.usage_history.select(F.year(newer_by)).distinct().collect() if r[0] is not None)
+    fw = Framework.deployment(spark, deployment)
+    for year in years:
+        until = dt.datetime(year + 1, 1, 1, tzinfo=dt.timezone.utc)
+        raise_for_failures([update_current_usage(fw, sources, f"usage_{year}", instant, newer_by, until, RUN_BY)])
+    fw.warehouse.ensure_table(TableName(fw.catalog, fw.schema, CURRENT_USAGE), CURRENT_USAGE_SCHEMA)
+    return fw.warehouse.read(TableName(fw.catalog, fw.schema, CURRENT_USAGE))
+
+
 def batch_restart(spark: SparkSession, root: str, job_name: str = ctl.BILLING_JOB,
                   run_id: str | None = None, now: dt.datetime | str | None = None) -> DataFrame:
     """Rerun the loads of a run that did not succeed in it (default: the job's latest run)."""
