@@ -9,7 +9,7 @@ match) or with small changes (a proximity match).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billflow.llm.storage import ascii_lower, likely_matches, saved
@@ -56,9 +56,9 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 10, slop: int
 
     Returns ``doc_id``, ``body`` (fingerprint of the text, which tells rows of equal id
     apart), ``start`` and ``length`` in words, ``item_ids`` and ``exact``. With ``slop``
-    above 0, places also count where the rarest terms are at most that many words out of
-    place and ``min_share`` of the passage's distinct words stand around them; these have
-    ``exact`` false. Repeated rows give their matches once; empty and null texts give none.
+    above 0, places also count where ``min_share`` of the passage's distinct words stand, and
+    two of the rarer ones are at most that many words out of place to each other; these have
+    ``exact`` false, and one place may be reported from several neighbouring starts. Repeated rows give their matches once; empty and null texts give none.
     """
     return _places_of(_split(docs, id_col, text_col), items, length, slop, min_share)
 
@@ -69,17 +69,14 @@ def _split(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return saved(words.withColumn("n_words", F.size("words").cast("long")), "words")
 
 
-def _places_of(texts: DataFrame, items: DataFrame, length: int, slop: int, min_share: float) -> DataFrame:
-    sought = saved(passages(items, length), "passages")
-    # How often each term of the passages stands anywhere in the documents.
-    terms = sought.select(F.explode("passage").alias("word")).select(F.xxhash64("word").alias("term")).distinct()
-    frequency = postings(texts, terms).groupBy("term").agg(F.count("*").alias("frequency"))
+def _exact_starts(texts: DataFrame, sought: DataFrame, frequency: DataFrame) -> DataFrame:
+    """Where the two rarest terms of a passage stand as far apart as in it."""
     by_rarity = (sought.select("passage_id", F.posexplode("passage").alias("offset", "word"))
                  .withColumn("term", F.xxhash64("word")).join(frequency, "term").groupBy("passage_id")
                  .agg(F.array_sort(F.collect_list(F.struct("frequency", "offset", "term"))).alias("terms")))
-    plan = saved(sought.join(by_rarity, "passage_id")
-                 .where((F.size("terms") == F.size("passage")) | F.lit(slop > 0))
-                 .withColumns({"rarest": F.col("terms")[0], "next": F.get("terms", F.lit(1))}).drop("terms"), "lookups")
+    plan = saved(sought.select("passage_id", F.size("passage").alias("length")).join(by_rarity, "passage_id")
+                 .where(F.size("terms") == F.col("length"))
+                 .select("passage_id", F.col("terms")[0].alias("rarest"), F.get("terms", F.lit(1)).alias("next")), "lookups")
     index = saved(postings(texts, plan.select("rarest.term").union(plan.where("next is not null").select("next.term"))
                            .distinct()), "postings")
 
@@ -88,19 +85,41 @@ def _places_of(texts: DataFrame, items: DataFrame, length: int, slop: int, min_s
         return index.join(wanted, "term").select("doc_id", "body", "passage_id",
                                                  (F.col("position") - F.col("offset")).alias("start"))
 
-    # Places within the slop share a bin or have neighbouring ones.
-    width = slop + 1
-    first = shifted("rarest").withColumn("bin", F.floor(F.col("start") / width))
-    second = shifted("next").withColumnRenamed("start", "other").withColumn("bin", F.floor(F.col("other") / width))
-    if slop:
-        second = second.withColumn("bin", F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1)))
-    keys = ["body", "passage_id", "bin"]
-    met = (first.join(second.withColumnRenamed("doc_id", "other_id"), keys)
-           .where(F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.abs(F.col("start") - F.col("other")) <= slop))
+    first, second = shifted("rarest"), shifted("next").withColumnRenamed("doc_id", "other_id")
+    met = (first.join(second, ["body", "passage_id", "start"]).where(F.col("doc_id").eqNullSafe(F.col("other_id")))
            .select("doc_id", "body", "passage_id", "start"))
     single = first.join(plan.where("next is null").select("passage_id"), "passage_id", "left_semi")
-    places = saved(met.union(single.select(*met.columns)).distinct()
-                   .join(plan.select("passage_id", "passage", "item_ids"), "passage_id")
+    return met.union(single.select(*met.columns))
+
+
+def _near_starts(texts: DataFrame, sought: DataFrame, frequency: DataFrame, slop: int, min_share: float) -> DataFrame:
+    """Where two of a passage's rarest words stand at most ``slop`` words out of place to each other.
+
+    If ``m`` of its distinct words may be missing, the ``m + 2`` rarest are looked up: wherever
+    enough words stand, two of these do. Where a single word is enough, its places count.
+    """
+    ranked = (sought.select("passage_id", F.posexplode("passage").alias("offset", "word"))
+              .groupBy("passage_id", F.xxhash64("word").alias("term")).agg(F.collect_list("offset").alias("offsets"))
+              .join(frequency, "term", "left").groupBy("passage_id")
+              .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "term", "offsets"))).alias("terms")))
+    needed = F.greatest(F.ceil(F.lit(min_share) * F.size("terms")), F.lit(1)).cast("int")
+    lookups = saved(ranked.withColumn("agreeing", F.least(needed, F.lit(2)))
+                    .select("passage_id", "agreeing", F.explode(F.slice("terms", F.lit(1), F.size("terms") - needed + F.col("agreeing"))).alias("t"))
+                    .where("t.frequency > 0").select("passage_id", "agreeing", "t.term", "t.offsets"), "lookups")
+    found = (postings(texts, lookups.select("term").distinct()).join(lookups, "term")
+             .withColumn("offset", F.explode("offsets")).withColumn("start", (F.col("position") - F.col("offset")).cast("long")))
+    near = Window.partitionBy("doc_id", "body", "passage_id").orderBy("start").rangeBetween(-slop, slop)
+    return (found.withColumn("others", F.min("term").over(near) != F.max("term").over(near))
+            .where(F.col("others") | (F.col("agreeing") == 1)).select("doc_id", "body", "passage_id", "start"))
+
+
+def _places_of(texts: DataFrame, items: DataFrame, length: int, slop: int, min_share: float) -> DataFrame:
+    sought = saved(passages(items, length), "passages")
+    # How often each term of the passages stands anywhere in the documents.
+    terms = sought.select(F.explode("passage").alias("word")).select(F.xxhash64("word").alias("term")).distinct()
+    frequency = postings(texts, terms).groupBy("term").agg(F.count("*").alias("frequency"))
+    starts = _near_starts(texts, sought, frequency, slop, min_share) if slop else _exact_starts(texts, sought, frequency)
+    places = saved(starts.distinct().join(sought.select("passage_id", "passage", "item_ids"), "passage_id")
                    .groupBy("doc_id", "body")
                    .agg(F.collect_list(F.struct("start", "passage", "item_ids")).alias("places")), "places")
 

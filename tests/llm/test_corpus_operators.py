@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -246,6 +247,26 @@ def test_benchmark_passages(docs, rows, spark, no_docs):
     assert contamination.contamination_report(no_docs, items).count() == 0
 
 
+def test_changed_passages_are_found_whichever_words_are_missing(spark):
+    """Made-up texts: two of ten words are replaced, and all of them also stand elsewhere."""
+    words, filler = [f"rare{i}" for i in range(10)], [f"common{i}" for i in range(9)]
+    texts, found = [], set()
+    for a, b in itertools.combinations(range(10), 2):
+        changed = [filler[i % 9] if i in (a, b) else w for i, w in enumerate(words)]
+        found.add(len(texts))
+        texts.append(" ".join(filler[:a] + changed[:5] + ["inserted"] + changed[5:] + filler))
+    texts += [" ".join(filler + words[i:i + 7] + filler) for i in range(4)]  # too few words
+    texts += [" ".join(w for word in words for w in [word] + filler) for _ in range(2)]  # too far apart
+    texts += [f"{words[0]} {' '.join(filler)}"] * 3 + [None, "", " ".join(words)]
+    found.add(len(texts) - 1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(words)), ("b", "unseen words only"), ("c", "inserted"), ("d", None)], "item_id string, text string")
+    got = contamination.find_passages(docs, items, slop=1).collect()
+    assert {r.doc_id for r in got if r.item_ids == ["a"]} == found
+    assert [r.doc_id for r in got if r.item_ids == ["a"] and r.exact] == [len(texts) - 1]
+    assert {r.doc_id for r in got if r.item_ids == ["c"]} == set(range(45)) and not any("b" in r.item_ids for r in got)
+
+
 @pytest.fixture(scope="module")
 def two_languages(spark):
     """Made-up prose in two invented languages; the second is of poor quality."""
