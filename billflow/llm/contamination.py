@@ -69,14 +69,14 @@ def _split(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return saved(words.withColumn("n_words", F.size("words").cast("long")), "words")
 
 
-def _exact_starts(texts: DataFrame, sought: DataFrame, frequency: DataFrame) -> DataFrame:
-    """Where the two rarest terms of a passage stand as far apart as in it."""
+def _exact_starts(texts: DataFrame, sought: DataFrame, frequency: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where the two rarest terms of a passage stand as far apart as in it, and the passages
+    all of whose terms occur."""
     by_rarity = (sought.select("passage_id", F.posexplode("passage").alias("offset", "word"))
                  .withColumn("term", F.xxhash64("word")).join(frequency, "term").groupBy("passage_id")
                  .agg(F.array_sort(F.collect_list(F.struct("frequency", "offset", "term"))).alias("terms")))
-    plan = saved(sought.select("passage_id", F.size("passage").alias("length")).join(by_rarity, "passage_id")
-                 .where(F.size("terms") == F.col("length"))
-                 .select("passage_id", F.col("terms")[0].alias("rarest"), F.get("terms", F.lit(1)).alias("next")), "lookups")
+    plan = saved(sought.join(by_rarity, "passage_id").where(F.size("terms") == F.size("passage"))
+                 .withColumns({"rarest": F.col("terms")[0], "next": F.get("terms", F.lit(1))}).drop("terms"), "lookups")
     index = saved(postings(texts, plan.select("rarest.term").union(plan.where("next is not null").select("next.term"))
                            .distinct()), "postings")
 
@@ -89,7 +89,7 @@ def _exact_starts(texts: DataFrame, sought: DataFrame, frequency: DataFrame) ->
     met = (first.join(second, ["body", "passage_id", "start"]).where(F.col("doc_id").eqNullSafe(F.col("other_id")))
            .select("doc_id", "body", "passage_id", "start"))
     single = first.join(plan.where("next is null").select("passage_id"), "passage_id", "left_semi")
-    return met.union(single.select(*met.columns))
+    return met.union(single.select(*met.columns)), plan
 
 
 def _near_starts(texts: DataFrame, sought: DataFrame, frequency: DataFrame, slop: int, min_share: float) -> DataFrame:
@@ -118,8 +118,11 @@ def _places_of(texts: DataFrame, items: DataFrame, length: int, slop: int, min_s
     # How often each term of the passages stands anywhere in the documents.
     terms = sought.select(F.explode("passage").alias("word")).select(F.xxhash64("word").alias("term")).distinct()
     frequency = postings(texts, terms).groupBy("term").agg(F.count("*").alias("frequency"))
-    starts = _near_starts(texts, sought, frequency, slop, min_share) if slop else _exact_starts(texts, sought, frequency)
-    places = saved(starts.distinct().join(sought.select("passage_id", "passage", "item_ids"), "passage_id")
+    if slop:
+        starts, known = _near_starts(texts, sought, frequency, slop, min_share), sought
+    else:
+        starts, known = _exact_starts(texts, sought, frequency)
+    places = saved(starts.distinct().join(known.select("passage_id", "passage", "item_ids"), "passage_id")
                    .groupBy("doc_id", "body")
                    .agg(F.collect_list(F.struct("start", "passage", "item_ids")).alias("places")), "places")
 
