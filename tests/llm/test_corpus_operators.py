@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -310,3 +311,22 @@ def test_bpe_equals_the_library_and_decodes(docs, rows):
         assert own.decode(ids) == text
     back = bpe.decode_ids(bpe.encode_texts(docs, bpe.tokenizer_definition(path)), bpe.tokenizer_definition(path))
     assert back.where("decoded != coalesce(text, '')").count() == 0
+
+
+def test_preparing_a_corpus_loads_no_pandas_into_workers(spark, tmp_path, monkeypatch):
+    # Texts made up for the test: copies, near copies, long and short ones.
+    texts = [" ".join(f"w{i * k % 50}" for k in range(60)) for i in range(1, 30)]
+    texts += texts[:3] + [f"{t} end" for t in texts[3:6]] + ["a b c", "a b", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.where("doc_id = 7").selectExpr("'q' as item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    monkeypatch.setattr(corpus_pipeline, "MIN_QUALITY", 0.0)
+    # Workers are shared only by tasks with the same environment, so these are new ones.
+    monkeypatch.setitem(spark.sparkContext.environment, "BILLFLOW_TEST_WORKERS", "corpus")
+    assert 20 < corpus_pipeline.run(spark, str(tmp_path)).where("n_tokens > 0").count() < len(texts)
+
+    def loaded(batches):
+        yield from (batch for batch in batches if "pandas" in sys.modules)
+
+    assert spark.range(0, 64, 1, 64).mapInArrow(loaded, "id long").count() == 0
