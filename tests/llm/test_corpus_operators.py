@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from billflow.llm import bpe, contamination, disclosure, exact_dedup, language, line_dedup, passages, quality, set_join, warc
 from billflow.llm.components import connected_components
+from billflow.llm.storage import saved
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, row int, score string"
@@ -137,6 +138,23 @@ def test_repeated_passages(docs, rows, no_docs, window):
     assert passages.drop_repeated_passages(no_docs, window).count() == 0
 
 
+def test_copies_of_a_text_are_settled_as_a_whole(spark, monkeypatch):
+    """Made-up texts: whole copies, some without id or with a repeated one, beside texts that share a part."""
+    written = []
+    monkeypatch.setattr(passages, "saved", lambda frame, label: written.append(saved(frame, label)) or written[-1])
+    words, short = [f"w{i}" for i in range(3000)], " ".join(f"s{i}" for i in range(20))
+    text = " ".join(words)
+    rows = [(i, text) for i in [None, None, 9, 3, 3, *range(10, 40)]] + [(2, short), (8, short), (None, None), (4, None)]
+    rows += [(1, f"a {' '.join(words[100:200])} b"), (5, f"c {' '.join(words[500:600])} d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(((r.doc_id or 0, r.n_words, r.n_removed, r.kept_text) for r in passages.drop_repeated_passages(docs).collect()))
+    first = (3, 3000, 100, " ".join(words[:100] + words[200:]))
+    expected = [(0, 0, 0, ""), (0, 3000, 3000, ""), (0, 3000, 3000, ""), (1, 102, 0, rows[-2][1]), (2, 20, 0, short), first, first,
+                (4, 0, 0, ""), (5, 102, 100, "c d"), (8, 20, 0, short), *[(i, 3000, 3000, "") for i in [9, *range(10, 40)]]]
+    assert got == expected
+    assert sum(frame.count() for frame in written) < len(words)
+
+
 def test_covers_hold_every_difference():
     for period, cover in passages.COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
